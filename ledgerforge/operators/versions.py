@@ -1,0 +1,51 @@
+"""Slowly changing dimension (type 2) operators.
+
+Each entity's history is a sequence of change events. The operators below
+turn events into versions with validity ranges using window functions
+partitioned by the entity key, so every entity's history is handled in one
+task and no entity's rows cross the network twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerforge.functions.dates import end_of_time
+
+
+def carry_forward(events: DataFrame, key: str, order: list, fields: list[str]) -> DataFrame:
+    """Replace each field by its latest non-NULL value up to the row.
+
+    ``order`` sorts a key's events; a NULL field in an event means
+    "unchanged".
+    """
+    w = (Window.partitionBy(key).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return events.select(
+        *[F.last(F.col(c), ignorenulls=True).over(w).alias(c) if c in fields else F.col(c)
+          for c in events.columns])
+
+
+def last_per_instant(df: DataFrame, key: str, ts: str, order: list) -> DataFrame:
+    """Keep the last row of each (key, ts) in ``order``: one version per
+    distinct instant, holding the values after every event at that instant."""
+    w = Window.partitionBy(key, ts).orderBy(*[o.desc() if isinstance(o, Column) else F.col(o).desc()
+                                                for o in order])
+    return (df.withColumn("_lf_rank", F.row_number().over(w))
+            .filter(F.col("_lf_rank") == 1).drop("_lf_rank"))
+
+
+def validity_ranges(df: DataFrame, key: str, order: list, effective: Column,
+                    effective_name: str = "effectivedate", end_name: str = "enddate",
+                    current_name: str = "iscurrent") -> DataFrame:
+    """Add effective date, end date (the next version's effective date, or
+    9999-12-31) and the current flag (true only on a key's last version)."""
+    w = Window.partitionBy(key).orderBy(*order)
+    nxt = F.lead(effective).over(w)
+    return df.select(
+        "*",
+        effective.alias(effective_name),
+        F.coalesce(nxt, end_of_time()).alias(end_name),
+        nxt.isNull().alias(current_name),
+    )
