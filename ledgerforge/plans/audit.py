@@ -270,20 +270,16 @@ def value_rule_check(spark: SparkSession, root: str) -> DataFrame:
     return build_value_rules(Feeds(spark, root))
 
 
-def build_type_fit(f: Feeds) -> DataFrame:
-    """Staged values too wide for their warehouse column: text longer than
-    the column width (trailing spaces ignored), numbers beyond the column's
-    precision, integers beyond 32 bits. One row per (table, column, rule)
-    with the count of offending rows and the smallest offending value."""
-    from ledgerforge.schemas import WAREHOUSE_NUMERIC_PRECISION as NP
+def text_sources(f: Feeds) -> list:
+    """(warehouse table, source DataFrame, {warehouse column: source column})
+    for the text columns fed from the feeds."""
     from ledgerforge.schemas import WAREHOUSE_TEXT_WIDTHS as TW
     from ledgerforge.sources.actions import flat_view
     from ledgerforge.sources.finwire import split_cmp, split_sec
     acts = flat_view(f.customer_actions)
     cmp_ = split_cmp(f.finwire_records)
     sec = split_sec(f.finwire_records)
-    fin = split_fin(f.finwire_records)[0]
-    text_sources = [
+    return [
         ("dimbroker", f.hr_employees, {"firstname": "employeefirstname",
                                        "lastname": "employeelastname",
                                        "middleinitial": "employeemi",
@@ -309,6 +305,22 @@ def build_type_fit(f: Feeds) -> DataFrame:
         ("industry", f.industries, {"in_id": "in_id", "in_name": "in_name",
                                     "in_sc_id": "in_sc_id"}),
     ]
+
+
+def build_type_fit(f: Feeds) -> DataFrame:
+    """Staged values too wide for their warehouse column: text longer than
+    the column width (trailing spaces ignored), numbers beyond the column's
+    precision, integers beyond 32 bits. One row per (table, column, rule)
+    with the count of offending rows and the smallest offending value."""
+    from ledgerforge.schemas import WAREHOUSE_NUMERIC_PRECISION as NP
+    from ledgerforge.schemas import WAREHOUSE_TEXT_WIDTHS as TW
+    from ledgerforge.sources.actions import flat_view
+    from ledgerforge.sources.finwire import split_cmp, split_sec
+    acts = flat_view(f.customer_actions)
+    cmp_ = split_cmp(f.finwire_records)
+    sec = split_sec(f.finwire_records)
+    fin = split_fin(f.finwire_records)[0]
+    text_sources_ = text_sources(f)
     num_sources = [
         ("dimsecurity", sec, {"sharesoutstanding": "sh_out", "dividend": "dividend"}),
         ("dimtrade", f.trades, {"quantity": "t_qty", "bidprice": "t_bid_price",
@@ -329,7 +341,7 @@ def build_type_fit(f: Feeds) -> DataFrame:
         nonlocal out
         out = df if out is None else out.unionByName(df)
 
-    for table, src, mapping in text_sources:
+    for table, src, mapping in text_sources_:
         checks = []
         for target, source in mapping.items():
             width = TW[table][target]

@@ -239,3 +239,19 @@ def build_attrition_monthly(actions: DataFrame, last_month: str = "2017-07-01")
 def customer_attrition_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly customer flow from the action log."""
     return build_attrition_monthly(Feeds(spark, root).customer_actions)
+
+
+def build_surrogate_keys(actions: DataFrame) -> DataFrame:
+    """Dense keys 1..n over account versions in (account, effective time,
+    ACTIVE before INACTIVE) order, independent of partitioning."""
+    from ledgerforge.operators.keys import assign_dense_keys
+    av = build_account_versions(actions).select("accountid", "effective_ts", "status")
+    keyed = assign_dense_keys(av, ["accountid", "effective_ts",
+                                   F.when(F.col("status") == "ACTIVE", 0).otherwise(1)],
+                              "sk_accountid")
+    return keyed.select("accountid", "effective_ts", "sk_accountid")
+
+
+def surrogate_key_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Dense deterministic surrogate keys of account versions."""
+    return build_surrogate_keys(Feeds(spark, root).customer_actions)
