@@ -19,9 +19,12 @@ from ledgerforge.functions.text import (CUSTOMER_NAMEPLATE_ORDER, PROSPECT_NAMEP
 from ledgerforge.sources.actions import flat_view
 from ledgerforge.sources.feeds import Feeds
 
-_ACTION_RANK = (F.when(F.col("actiontype").isin("NEW", "ADDACCT"), 0)
-                .when(F.col("actiontype").isin("UPDCUST", "UPDACCT"), 1)
-                .otherwise(2))
+def _action_rank():
+    """Order of actions stamped at the same instant: openings, then
+    updates, then closures."""
+    return (F.when(F.col("actiontype").isin("NEW", "ADDACCT"), 0)
+            .when(F.col("actiontype").isin("UPDCUST", "UPDACCT"), 1)
+            .otherwise(2))
 
 CUSTOMER_FIELDS = ["c_tax_id", "c_l_name", "c_f_name", "c_m_name", "c_gndr", "c_tier",
                    "c_dob", "c_adline1", "c_adline2", "c_zipcode", "c_city",
@@ -49,7 +52,7 @@ def customer_history(flat: DataFrame, with_phones: bool = False) -> DataFrame:
         Window.partitionBy("c_id"))
     acts = acts.withColumn("_first_new", first_new).filter(
         F.col("actionts") >= F.col("_first_new"))
-    order = [F.col("actionts"), _ACTION_RANK, F.xxhash64(*fields)]
+    order = [F.col("actionts"), _action_rank(), F.xxhash64(*fields)]
     w = Window.partitionBy("c_id").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = acts.select(
@@ -114,7 +117,7 @@ def account_history(flat: DataFrame) -> DataFrame:
                        zip(fields, ["bigint", "bigint", "string", "string"])]))
     events = (own.unionByName(inact).join(opened, "ca_id")
               .filter(F.col("actionts") >= F.col("_opened")))
-    order = [F.col("actionts"), _ACTION_RANK, F.xxhash64(*fields)]
+    order = [F.col("actionts"), _action_rank(), F.xxhash64(*fields)]
     w = Window.partitionBy("ca_id").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     closed = F.col("actiontype").isin("CLOSEACCT", "INACT").cast("int")
