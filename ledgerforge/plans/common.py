@@ -31,13 +31,15 @@ def status_name(spark: SparkSession, df: DataFrame, code_col: str, out: str,
 def account_openings(actions: DataFrame) -> DataFrame:
     """One row per account opened by a NEW or ADDACCT action.
 
-    The earliest opening wins (ties: smallest customer, then broker), and
-    gives the account's customer ``c_id`` and broker ``ca_b_id``.
+    The earliest opening wins (ties: smallest customer, then one naming a
+    broker, then the smallest broker), and gives the account's customer
+    ``c_id`` and broker ``ca_b_id``.
     """
     opened = (actions.filter(F.col("action_type").isin("NEW", "ADDACCT")
                              & F.col("ca_id").isNotNull())
               .groupBy("ca_id")
-              .agg(F.min(F.struct("action_ts", "c_id", "ca_b_id")).alias("first")))
+              .agg(F.min(F.struct("action_ts", "c_id", F.col("ca_b_id").isNull().alias("nb"),
+                                  "ca_b_id")).alias("first")))
     return opened.select(
         "ca_id",
         F.col("first.action_ts").alias("opened_ts"),

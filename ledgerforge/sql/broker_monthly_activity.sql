@@ -1,6 +1,6 @@
 -- Trades placed, completed and commission earned per broker and month.
 with opens as (
-  select ca_id, arg_min(ca_b_id, (action_ts, c_id, ca_b_id)) as brokerid
+  select ca_id, arg_min(ca_b_id, (action_ts, c_id, ca_b_id is null, ca_b_id)) as brokerid
   from customer_actions where action_type in ('NEW', 'ADDACCT') and ca_id is not null group by ca_id
 )
 select o.brokerid, cast(strftime(t.t_dts, '%Y%m') as int) as month, count(*) as trades,

@@ -4,8 +4,8 @@ with secsym as (
   from finwire_records where substring(line, 16, 3) = 'SEC'
 ),
 opens as (
-  select ca_id, arg_min(c_id, (action_ts, c_id, ca_b_id)) as c_id,
-    arg_min(ca_b_id, (action_ts, c_id, ca_b_id)) as ca_b_id
+  select ca_id, arg_min(c_id, (action_ts, c_id, ca_b_id is null, ca_b_id)) as c_id,
+    arg_min(ca_b_id, (action_ts, c_id, ca_b_id is null, ca_b_id)) as ca_b_id
   from customer_actions where action_type in ('NEW', 'ADDACCT') and ca_id is not null group by ca_id
 ),
 st(code, sname) as (values ('ACTV', 'Active'), ('CMPT', 'Completed'), ('CNCL', 'Canceled'),

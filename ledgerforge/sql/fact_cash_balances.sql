@@ -1,6 +1,6 @@
 -- Net cash per opened account and day, the account's first opening giving the customer.
 with opens as (
-  select ca_id, arg_min(c_id, (action_ts, c_id, ca_b_id)) as c_id
+  select ca_id, arg_min(c_id, (action_ts, c_id, ca_b_id is null, ca_b_id)) as c_id
   from customer_actions where action_type in ('NEW', 'ADDACCT') and ca_id is not null group by ca_id
 )
 select o.c_id as customerid, c.ct_ca_id as accountid,
