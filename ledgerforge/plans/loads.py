@@ -162,13 +162,22 @@ WAREHOUSE_TABLES = ["dimdate", "dimtime", "statustype", "tradetype", "taxrate",
                     "factmarkethistory", "factwatches", "factholdings", "dimessages"]
 
 
+class EmptyFeeds(Feeds):
+    """Feeds with their schemas but no rows."""
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return super().__getattr__(name).limit(0)
+
+
 def build_schema_create(f: Feeds, out_dir: str) -> DataFrame:
     """Create the empty typed warehouse tables under ``out_dir`` and return
     their columns. Text columns report the declared width and the width the
     feeds need (the longest trimmed value), so a column can be widened
     before a load rather than failing it."""
     spark = f.spark
-    builders = warehouse_builders(f)
+    # the table layouts come from the loads' plans over empty feeds, so no
+    # load work runs just to learn a schema
+    builders = warehouse_builders(EmptyFeeds(spark, f.root))
     rows = []
     for table in WAREHOUSE_TABLES:
         schema = builders[table]().schema

@@ -37,7 +37,7 @@ def finwire_fin_split(spark: SparkSession, root: str) -> DataFrame:
     return split_fin(Feeds(spark, root).finwire_records)[0]
 
 
-def finwire_fin_rejects(spark: SparkSession, root: str) -> DataFrame:
+def finwire_fin_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """FIN lines whose numbers or dates do not parse, whole and unchanged."""
     return split_fin(Feeds(spark, root).finwire_records)[1]
 
@@ -157,7 +157,7 @@ def security_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     return build_security_point_in_time(Feeds(spark, root).finwire_records)[0]
 
 
-def security_point_in_time_rejects(spark: SparkSession, root: str) -> DataFrame:
+def security_reference_rejects(spark: SparkSession, root: str) -> DataFrame:
     """SEC records whose company reference resolves to no company."""
     return build_security_point_in_time(Feeds(spark, root).finwire_records)[1]
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.dates import date_key, month_key, time_key
+from ledgerforge.operators.windows import running_total
 from ledgerforge.plans.common import account_openings, status_types, trade_types
 from ledgerforge.sources.feeds import Feeds
 
@@ -289,11 +290,11 @@ def build_position_reconciliation(holdings: DataFrame, trades: DataFrame,
                  F.rtrim("t_s_symb").alias("symbol"), "t_tt_id", "t_qty")
          .join(completion_times(history), "t_id", "left"))
     signed = F.when(F.col("t_tt_id").isin("TMS", "TLS"), -F.col("t_qty")).otherwise(F.col("t_qty"))
-    w = (Window.partitionBy("accountid", "symbol").orderBy(F.col("cmpt_ts").asc_nulls_last(), "t_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    replay = t.select("t_id", "accountid", "symbol",
-                      F.sum(signed.cast("bigint")).over(w).alias("expected_after"),
-                      signed.cast("bigint").alias("_delta"))
+    deltas = t.select("t_id", "accountid", "symbol", "cmpt_ts", signed.cast("bigint").alias("_delta"))
+    # one account may trade one symbol heavily: the running total splits
+    # each (account, symbol) history across tasks
+    replay = running_total(deltas, ["accountid", "symbol"],
+                           [F.col("cmpt_ts").asc_nulls_last(), "t_id"], "_delta", "expected_after")
     h = holdings.select("hh_t_id", "hh_before_qty", "hh_after_qty").distinct()
     j = replay.join(h, F.col("t_id") == F.col("hh_t_id"))
     exp_before = F.col("expected_after") - F.col("_delta")

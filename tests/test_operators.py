@@ -148,3 +148,18 @@ def test_fifty_two_week_window_across_leap_years(spark):
         assert r.fiftytwoweekhigh == hi and r.fiftytwoweeklow == low
         assert r.fiftytwoweekhighdate == min(x for x in window if by_day[x][3] == hi)
         assert r.fiftytwoweeklowdate == min(x for x in window if by_day[x][4] == low)
+
+
+def test_running_total_splits_a_hot_group(spark):
+    from ledgerforge.operators.windows import running_total
+    rnd = random.Random(5)
+    rows = [(0 if i % 2 == 0 else rnd.randint(1, 20), i, rnd.randint(-50, 50)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g int, t int, v long").repartition(6)
+    acc, expected = {}, {}
+    for g, t, v in sorted(rows):
+        acc[g] = acc.get(g, 0) + v
+        expected[(g, t)] = acc[g]
+    for limit in (100, 10 ** 9):  # split plan, then plain window
+        got = {(r.g, r.t): r.run
+               for r in running_total(df, ["g"], ["t"], "v", "run", hot_group_rows=limit).collect()}
+        assert got == expected
