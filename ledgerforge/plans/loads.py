@@ -156,6 +156,17 @@ def warehouse_builders(f: Feeds, as_of: str = DEFAULT_AS_OF) -> dict[str, Callab
     }
 
 
+# Large tables are sorted within each output file on their lookup keys, so
+# Parquet min/max statistics let readers skip row groups (the role an index
+# plays in a database). The sort is local to each task: no extra shuffle.
+CLUSTER_KEYS = {
+    "dimtrade": ["tradeid"],
+    "factholdings": ["tradeid"],
+    "factcashbalances": ["accountid", "sk_dateid"],
+    "factmarkethistory": ["symbol", "sk_dateid"],
+    "factwatches": ["customerid"],
+}
+
 WAREHOUSE_TABLES = ["dimdate", "dimtime", "statustype", "tradetype", "taxrate", "industry",
                     "dimbroker", "dimcompany", "dimsecurity", "financial", "prospect",
                     "dimcustomer", "dimaccount", "dimtrade", "factcashbalances",
@@ -287,6 +298,8 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
         df = builders[table]()
         if "batchid" in df.columns and table != "factcashbalances":
             df = df.withColumn("batchid", F.lit(params["batch_id"]).cast("int"))
+        if table in CLUSTER_KEYS:
+            df = df.sortWithinPartitions(*CLUSTER_KEYS[table])
         df.write.mode("errorifexists").parquet(target)
         spark.createDataFrame([(table, target)], "table string, path string").write.mode(
             "overwrite").parquet(_marker(out_dir, table))
