@@ -183,6 +183,9 @@ def dim_broker(spark: SparkSession, root: str) -> DataFrame:
 DIM_COMPANY_REQUIRED = ["companyid", "status", "name", "industry", "ceo", "postalcode",
                         "city", "stateprov", "description", "iscurrent", "batchid",
                         "effectivedate", "enddate"]
+# Text columns that the newswire may leave blank but the dimension requires;
+# a blank one stops the load before anything is written.
+DIM_COMPANY_REQUIRED_TEXT = ["name", "ceo", "postalcode", "city", "stateprov", "description"]
 
 
 def dim_company_rows(records: DataFrame, industries: DataFrame) -> DataFrame:
@@ -218,7 +221,7 @@ def build_dim_company(records: DataFrame, industries: DataFrame, check: bool = T
     keyed = assign_dense_keys(rows, [F.col(c).asc_nulls_first() for c in order], "sk_companyid")
     out = keyed.select("sk_companyid", *[c for c in rows.columns if c != "_pts"])
     if check:
-        out = guarded(out, null_rows(rows, DIM_COMPANY_REQUIRED),
+        out = guarded(out, null_rows(rows, DIM_COMPANY_REQUIRED_TEXT),
                       "company dimension has NULL in a required column")
     return out
 
