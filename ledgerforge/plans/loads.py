@@ -57,11 +57,11 @@ def _rtrim_text(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def staged_feeds(f: Feeds) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """(staged, rejected) per staging table. Text loses trailing padding;
-    rows missing a required value, or with an unknown code, are rejected
-    whole."""
-    out: dict[str, tuple[DataFrame, DataFrame]] = {}
+def staged_feeds(f: Feeds) -> dict[str, DataFrame]:
+    """Each staging table with a ``rejected`` flag per row. Text loses
+    trailing padding; rows missing a required value, or carrying an unknown
+    code, are flagged (kept whole) instead of staged."""
+    out: dict[str, DataFrame] = {}
     for name in FEEDS:
         if name == "finwire_records":
             continue
@@ -73,36 +73,35 @@ def staged_feeds(f: Feeds) -> dict[str, tuple[DataFrame, DataFrame]]:
         if name in _ALLOWED:
             c, values = _ALLOWED[name]
             bad = bad | ~F.col(c).isin(*values)
-        marked = df.withColumn("_bad", F.coalesce(bad, F.lit(True)))
-        out[name] = (marked.filter(~F.col("_bad")).drop("_bad"),
-                     marked.filter(F.col("_bad")).drop("_bad"))
+        out[name] = df.withColumn("rejected", F.coalesce(bad, F.lit(True)))
     rec = f.finwire_records
     known = record_type(F.col("line")).isin("CMP", "SEC", "FIN")
+    out["finwire_cmp"] = split_cmp(rec).withColumn("rejected", F.lit(False))
+    out["finwire_sec"] = split_sec(rec).withColumn("rejected", F.lit(False))
     fin, fin_bad = split_fin(rec)
-    out["finwire_cmp"] = (split_cmp(rec), rec.limit(0))
-    out["finwire_sec"] = (split_sec(rec), rec.limit(0))
-    out["finwire_fin"] = (fin, fin_bad)
-    out["finwire_other"] = (rec.limit(0), rec.filter(~known))
+    out["finwire_fin"] = fin.withColumn("rejected", F.lit(False))
+    out["finwire_fin_quarantine"] = fin_bad.withColumn("rejected", F.lit(True))
+    out["finwire_other"] = rec.filter(~known).withColumn("rejected", F.lit(True))
     return out
 
 
 def build_staging_load(f: Feeds, out_dir: str) -> DataFrame:
-    """Write every staged table and its rejects under ``out_dir`` and return
-    one row per table: table_name, staged_rows, rejected_rows."""
+    """Write every staging table under ``out_dir/<table>``, partitioned by
+    the ``rejected`` flag, so each feed is scanned and written once; staged
+    rows are ``<table>/rejected=false``. Returns one row per table:
+    table_name, staged_rows, rejected_rows (counted from what was written)."""
     spark = f.spark
-    for name, (good, bad) in staged_feeds(f).items():
-        good.write.mode("overwrite").parquet(f"{out_dir}/staging/{name}")
-        bad.write.mode("overwrite").parquet(f"{out_dir}/rejects/{name}")
+    tables = staged_feeds(f)
+    for name, df in tables.items():
+        df.write.mode("overwrite").partitionBy("rejected").parquet(f"{out_dir}/{name}")
     parts = None
-    names = [n for n in FEEDS if n != "finwire_records"] + [
-        "finwire_cmp", "finwire_sec", "finwire_fin", "finwire_other"]
-    for name in names:
-        g = spark.read.parquet(f"{out_dir}/staging/{name}").agg(F.count(F.lit(1)).alias("s"))
-        b = spark.read.parquet(f"{out_dir}/rejects/{name}").agg(F.count(F.lit(1)).alias("r"))
-        row = g.crossJoin(b).select(F.lit(name).alias("table_name"),
-                                    F.col("s").alias("staged_rows"),
-                                    F.col("r").alias("rejected_rows"))
-        parts = row if parts is None else parts.unionByName(row)
+    for name in tables:
+        written = spark.read.schema(tables[name].schema).parquet(f"{out_dir}/{name}")
+        c = written.agg(
+            F.count(F.when(~F.col("rejected"), 1)).alias("staged_rows"),
+            F.count(F.when(F.col("rejected"), 1)).alias("rejected_rows"))
+        c = c.select(F.lit(name).alias("table_name"), "staged_rows", "rejected_rows")
+        parts = c if parts is None else parts.unionByName(c)
     return parts
 
 
