@@ -77,3 +77,54 @@ def test_customer_versions_carry_values_and_close_on_inactivation(spark):
     back = v.withColumn("prev", F.lag("status").over(w)).filter(
         (F.col("prev") == "INACTIVE") & (F.col("status") == "ACTIVE"))
     assert back.count() == 0
+
+
+def test_action_xml_round_trip(spark, small, tmp_path):
+    import os
+    from ledgerforge.sources.actions import flat_view
+    from ledgerforge.sources.xml import read_xml_actions, write_actions_xml
+    from helpers import canon
+    actions = spark.read.parquet(os.path.join(small, "customer_actions.parquet"))
+    path = str(tmp_path / "actions_xml")
+    write_actions_xml(actions, path)
+    back = read_xml_actions(spark, path, row_tag="Action")
+    assert canon(flat_view(back).collect()) == canon(flat_view(actions).collect())
+
+
+def test_delimited_feed_is_trimmed_and_typed(spark, tmp_path):
+    from pyspark.sql.types import (BooleanType, DecimalType, LongType, StringType, StructField,
+                                   StructType)
+    from ledgerforge.sources.files import conform, read_delimited
+    p = tmp_path / "feed.txt"
+    # made-up rows for the test
+    p.write_text("1|t|  12.50|abc  \n2|f||\n", encoding="utf-8")
+    schema = StructType([StructField("id", LongType()), StructField("flag", BooleanType()),
+                         StructField("amt", DecimalType(10, 2)), StructField("txt", StringType())])
+    rows = read_delimited(spark, str(p), schema).collect()
+    assert [tuple(r) for r in rows] == [(1, True, __import__("decimal").Decimal("12.50"), "abc"),
+                                        (2, False, None, None)]
+    wide = conform(spark.createDataFrame([(5, "x")], "id int, other string"), schema)
+    assert wide.schema == StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
+
+
+def test_action_xml_with_prefixed_tags(spark, tmp_path):
+    from ledgerforge.sources.xml import read_xml_actions
+    p = tmp_path / "actions.xml"
+    # made-up actions for the test, in the file layout the generator writes
+    p.write_text(
+        '<?xml version="1.0" encoding="UTF-8"?>\n'
+        '<TPCDI:Actions xmlns:TPCDI="http://www.tpc.org/tpc-di">\n'
+        '<TPCDI:Action ActionType="NEW" ActionTS="2012-07-01T12:36:14">'
+        '<Customer C_ID="7" C_TAX_ID="123" C_GNDR="F" C_TIER="2" C_DOB="1960-01-02">'
+        '<Name><C_L_NAME>Doe</C_L_NAME><C_F_NAME>Jo</C_F_NAME><C_M_NAME></C_M_NAME></Name>'
+        '<Address><C_ADLINE1>1 Main</C_ADLINE1><C_ADLINE2/><C_ZIPCODE>00123</C_ZIPCODE>'
+        '<C_CITY>X</C_CITY><C_STATE_PROV>Y</C_STATE_PROV><C_CTRY>Z</C_CTRY></Address>'
+        '<Account CA_ID="11" CA_TAX_ST="1"><CA_B_ID>5</CA_B_ID><CA_NAME>Acct</CA_NAME></Account>'
+        '</Customer></TPCDI:Action>\n'
+        '<TPCDI:Action ActionType="INACT" ActionTS="2013-01-01T00:00:00">'
+        '<Customer C_ID="7"/></TPCDI:Action>\n'
+        '</TPCDI:Actions>\n', encoding="utf-8")
+    rows = sorted(read_xml_actions(spark, str(p)).collect(), key=lambda r: r.action_ts)
+    assert [r.action_type for r in rows] == ["NEW", "INACT"]
+    assert rows[0].c_id == 7 and rows[0].address.c_zipcode == "00123" and rows[0].ca_id == 11
+    assert rows[0].ca_b_id == 5 and rows[1].name is None and rows[1].ca_id is None
