@@ -325,15 +325,17 @@ def build_prospect(prospects: DataFrame, actions: DataFrame, as_of: str = DEFAUL
                    batch_id: int = 1) -> DataFrame:
     """Prospect table with run-date keys, a customer flag and a nameplate.
 
-    A prospect is a customer when a NEW action has equal upper-cased last
-    name, first name and both address lines and the exact postcode; NULL
-    never matches. The customers' match keys are de-duplicated first, so
+    A prospect is a customer when a NEW action, as delivered, has equal
+    upper-cased last name, first name and both address lines and the exact
+    postcode; NULL never matches (an empty string is a value). The customers' match keys are de-duplicated first, so
     the left join cannot multiply prospects.
     """
-    keys = (flat_view(actions).filter(F.col("actiontype") == "NEW")
-            .select(F.upper("c_l_name").alias("k1"), F.upper("c_f_name").alias("k2"),
-                    F.upper("c_adline1").alias("k3"), F.upper("c_adline2").alias("k4"),
-                    F.col("c_zipcode").alias("k5"))
+    keys = (actions.filter(F.col("action_type") == "NEW")
+            .select(F.upper(F.col("name.c_l_name")).alias("k1"),
+                    F.upper(F.col("name.c_f_name")).alias("k2"),
+                    F.upper(F.col("address.c_adline1")).alias("k3"),
+                    F.upper(F.col("address.c_adline2")).alias("k4"),
+                    F.col("address.c_zipcode").alias("k5"))
             .dropna().distinct().withColumn("_hit", F.lit(True)))
     p = prospects.select(*PROSPECT_COLUMNS)
     j = p.join(keys, (F.upper(p.lastname) == keys.k1) & (F.upper(p.firstname) == keys.k2)

@@ -1,33 +1,15 @@
--- Prospects with run-date keys, customer flag and nameplate.
-with flat as (
-  select distinct action_type as t, action_ts as ts, c_id,
-    nullif(nullif(c_tax_id, ''), 'None') as c_tax_id, nullif(nullif(c_gndr, ''), 'None') as c_gndr, nullif(nullif(c_tier, ''), 'None') as c_tier, c_dob,
-    nullif(nullif(name.c_l_name, ''), 'None') as c_l_name, nullif(nullif(name.c_f_name, ''), 'None') as c_f_name, nullif(nullif(name.c_m_name, ''), 'None') as c_m_name,
-    nullif(nullif(address.c_adline1, ''), 'None') as c_adline1, nullif(nullif(address.c_adline2, ''), 'None') as c_adline2,
-    nullif(nullif(address.c_zipcode, ''), 'None') as c_zipcode, nullif(nullif(address.c_city, ''), 'None') as c_city,
-    nullif(nullif(address.c_state_prov, ''), 'None') as c_state_prov, nullif(nullif(address.c_ctry, ''), 'None') as c_ctry,
-    nullif(nullif(contact_info.c_prim_email, ''), 'None') as c_prim_email, nullif(nullif(contact_info.c_alt_email, ''), 'None') as c_alt_email,
-    nullif(nullif(contact_info.c_phone_1.c_ctry_code, ''), 'None') as p1c, nullif(nullif(contact_info.c_phone_1.c_area_code, ''), 'None') as p1a,
-    nullif(nullif(contact_info.c_phone_1.c_local, ''), 'None') as p1l, nullif(nullif(contact_info.c_phone_1.c_ext, ''), 'None') as p1x,
-    nullif(nullif(contact_info.c_phone_2.c_ctry_code, ''), 'None') as p2c, nullif(nullif(contact_info.c_phone_2.c_area_code, ''), 'None') as p2a,
-    nullif(nullif(contact_info.c_phone_2.c_local, ''), 'None') as p2l, nullif(nullif(contact_info.c_phone_2.c_ext, ''), 'None') as p2x,
-    nullif(nullif(contact_info.c_phone_3.c_ctry_code, ''), 'None') as p3c, nullif(nullif(contact_info.c_phone_3.c_area_code, ''), 'None') as p3a,
-    nullif(nullif(contact_info.c_phone_3.c_local, ''), 'None') as p3l, nullif(nullif(contact_info.c_phone_3.c_ext, ''), 'None') as p3x,
-    nullif(nullif(tax_info.c_lcl_tx_id, ''), 'None') as c_lcl_tx_id, nullif(nullif(tax_info.c_nat_tx_id, ''), 'None') as c_nat_tx_id,
-    ca_id, nullif(nullif(ca_tax_st, ''), 'None') as ca_tax_st, ca_b_id, nullif(nullif(ca_name, ''), 'None') as ca_name
-  from customer_actions
-),
-k as (
-  select distinct upper(c_l_name) as k1, upper(c_f_name) as k2, upper(c_adline1) as k3,
-    upper(c_adline2) as k4, c_zipcode as k5
-  from flat where t = 'NEW'
+-- Prospects with run-date keys, customer flag and nameplate (upper-casing maps 'ß' to 'SS').
+with k as (
+  select distinct replace(upper(name.c_l_name), 'ẞ', 'SS') as k1, replace(upper(name.c_f_name), 'ẞ', 'SS') as k2,
+    replace(upper(address.c_adline1), 'ẞ', 'SS') as k3, replace(upper(address.c_adline2), 'ẞ', 'SS') as k4, address.c_zipcode as k5
+  from customer_actions where action_type = 'NEW'
 )
 select p.agencyid, p.lastname, p.firstname, p.middleinitial, p.gender, p.addressline1,
   p.addressline2, p.postalcode, p.city, p.state, p.country, p.phone, p.income, p.numbercars,
   p.numberchildren, p.maritalstatus, p.age, p.creditrating, p.ownorrentflag, p.employer,
   p.numbercreditcards, p.networth, 20170707 as sk_recorddateid, 20170707 as sk_updatedateid,
-  exists (select 1 from k where k.k1 = upper(p.lastname) and k.k2 = upper(p.firstname)
-          and k.k3 = upper(p.addressline1) and k.k4 = upper(p.addressline2)
+  exists (select 1 from k where k.k1 = replace(upper(p.lastname), 'ẞ', 'SS') and k.k2 = replace(upper(p.firstname), 'ẞ', 'SS')
+          and k.k3 = replace(upper(p.addressline1), 'ẞ', 'SS') and k.k4 = replace(upper(p.addressline2), 'ẞ', 'SS')
           and k.k5 = p.postalcode) as iscustomer,
   case when coalesce(p.age > 45, false) then 'Boomer' when coalesce(p.networth > 1000000 or p.income > 200000, false) then 'HighValue' when coalesce(p.numberchildren > 3 or p.numbercreditcards > 5, false) then 'Expenses' when coalesce(p.income < 50000 or p.creditrating < 600 or p.networth < 100000, false) then 'MoneyAlert' when coalesce(p.numbercars > 3 or p.numbercreditcards > 7, false) then 'Spender' when coalesce(p.age < 25 and p.networth > 1000000, false) then 'Inherited' end as marketingnameplate, 1 as batchid
 from prospects p
