@@ -280,14 +280,20 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
     builders["dimsecurity"] = lambda: wh.build_dim_security(f.finwire_records,
                                                             upstream("dimcompany"))
     builders["financial"] = lambda: wh.build_financial(f.finwire_records, upstream("dimcompany"))
+    def first_day():
+        return upstream("dimdate").agg(F.min("datevalue")).scalar()
+
+    builders["dimbroker"] = lambda: wh.build_dim_broker(f.hr_employees, first_day())
     builders["dimaccount"] = lambda: wh.build_dim_account(
-        f.customer_actions, f.hr_employees, upstream("dimcustomer"),
-        upstream("dimdate").agg(F.min("datevalue")).scalar())
+        f.customer_actions, f.hr_employees, upstream("dimcustomer"), first_day())
     builders["factholdings"] = lambda: wh.build_fact_holdings(f.holding_history,
                                                               upstream("dimtrade"))
+    # the customer dimension holds exactly the customer versions (with the
+    # tier and birth date the alerts test) and the company dimension the
+    # company rows, so the audit reads them instead of rebuilding them
     builders["dimessages"] = lambda: audit.build_di_messages(
         f, params["as_of"], run_ts,
-        dim_co=wh.dim_company_rows(f.finwire_records, f.industries),
+        dim_co=upstream("dimcompany"), versions=upstream("dimcustomer"),
         trades_dim=upstream("dimtrade"), dim_sec=upstream("dimsecurity"),
         prospect_df=upstream("prospect"), holdings=upstream("factholdings"))
     for table in WAREHOUSE_TABLES:

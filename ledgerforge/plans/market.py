@@ -175,28 +175,30 @@ def build_fifty_two_week_range(daily_market: DataFrame) -> DataFrame:
     """Highest high and lowest low over the past calendar year per day.
 
     The window holds the symbol's rows dated after ``dm_date`` minus one
-    year. That span is 364 days back, or 365 when it contains 29 February,
-    so two range frames over the day number share one sort and the right
-    one is picked per row.
+    year: the last 364 days, plus the day 365 days back when the span
+    contains 29 February. One range frame covers the 364 days; the extra
+    day is fetched by an equi-join on (symbol, day - 365), so each row's
+    frame is scanned once.
     """
     p = clean_prices(daily_market).withColumn("_day", F.unix_date("dm_date"))
-    w = Window.partitionBy("symbol").orderBy("_day")
-    w364, w365 = w.rangeBetween(-364, 0), w.rangeBetween(-365, 0)
+    w364 = Window.partitionBy("symbol").orderBy("_day").rangeBetween(-364, 0)
     hi = F.struct(F.col("dm_high"), (-F.col("_day")).alias("d"))
     lo = F.struct(F.col("dm_low"), F.col("_day").alias("d"))
+    framed = p.select("*", F.max(hi).over(w364).alias("_hi"), F.min(lo).over(w364).alias("_lo"))
+    edge = p.select(F.col("symbol").alias("_s"), (F.col("_day") + 365).alias("_eday"),
+                    hi.alias("_ehi"), lo.alias("_elo"))
     long_span = F.date_sub("dm_date", 365) > F.add_months("dm_date", -12)
-    r = p.select(
-        "*",
-        F.when(long_span, F.max(hi).over(w365)).otherwise(F.max(hi).over(w364)).alias("_hi"),
-        F.when(long_span, F.min(lo).over(w365)).otherwise(F.min(lo).over(w364)).alias("_lo"))
+    j = framed.join(edge, (F.col("symbol") == F.col("_s")) & (F.col("_day") == F.col("_eday"))
+                    & long_span, "left")
+    r = j.select("*", F.greatest("_hi", "_ehi").alias("_h"), F.least("_lo", "_elo").alias("_l"))
     return r.select(
         "symbol", "dm_date", F.col("dm_close").alias("closeprice"),
         F.col("dm_high").alias("dayhigh"), F.col("dm_low").alias("daylow"),
         F.col("dm_vol").alias("volume"),
-        F.col("_hi.dm_high").alias("fiftytwoweekhigh"),
-        F.date_from_unix_date(-F.col("_hi.d")).alias("fiftytwoweekhighdate"),
-        F.col("_lo.dm_low").alias("fiftytwoweeklow"),
-        F.date_from_unix_date(F.col("_lo.d")).alias("fiftytwoweeklowdate"))
+        F.col("_h.dm_high").alias("fiftytwoweekhigh"),
+        F.date_from_unix_date(-F.col("_h.d")).alias("fiftytwoweekhighdate"),
+        F.col("_l.dm_low").alias("fiftytwoweeklow"),
+        F.date_from_unix_date(F.col("_l.d")).alias("fiftytwoweeklowdate"))
 
 
 def fifty_two_week_range(spark: SparkSession, root: str) -> DataFrame:
