@@ -12,6 +12,7 @@ partition. Given a total order, the key equals the global row number.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +33,13 @@ def assign_dense_keys(df: DataFrame, order: list, key: str, start: int = 1) -> D
     """
     ensure_checkpoint_dir(df.sparkSession)
     order_cols: list[Column] = [F.col(c) if isinstance(c, str) else c for c in order]
-    ordered = (df.orderBy(*order_cols)
+    # the range partitioner samples its input in a job of its own; keeping
+    # the input while the sorted copy is written avoids computing it twice
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = (src.orderBy(*order_cols)
                .withColumn("_lf_mid", F.monotonically_increasing_id())
                .checkpoint(eager=True))
+    src.unpersist()
     part = F.shiftright(F.col("_lf_mid"), _SHIFT)
     counts = ordered.groupBy(part.alias("_lf_part")).agg(F.count(F.lit(1)).alias("_lf_n"))
     offsets = counts.select(

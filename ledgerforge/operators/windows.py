@@ -11,6 +11,7 @@ summed into per-slice offsets, and each row adds its slice's offset.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,10 +46,12 @@ def running_total(df: DataFrame, group: list[str], order: list, value: str, out:
 def _split_running_total(df: DataFrame, group: list[str], order_cols: list[Column], value: str,
                          out: str) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
-    ordered = (df.orderBy(*[F.col(g) for g in group], *order_cols)
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = (src.orderBy(*[F.col(g) for g in group], *order_cols)
                .withColumn("_rt_mid", F.monotonically_increasing_id())
                .withColumn("_rt_part", F.shiftright(F.col("_rt_mid"), _SHIFT))
                .checkpoint(eager=True))
+    src.unpersist()
     slice_w = (Window.partitionBy("_rt_part", *group).orderBy("_rt_mid")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ordered.withColumn("_rt_local", F.sum(value).over(slice_w))

@@ -257,15 +257,27 @@ def _run_params(spark: SparkSession, out_dir: str, as_of: str, batch_id: int) ->
     return spark.read.parquet(path).first().asDict()
 
 
+def append_messages(messages: DataFrame, log_dir: str, run_id: str) -> None:
+    """Append one run's messages to a long-lived message log.
+
+    Each run owns ``<log_dir>/run=<run_id>``; writing it again (a resumed
+    run) replaces only that run's rows, so earlier runs stay and nothing
+    doubles.
+    """
+    messages.write.mode("overwrite").parquet(f"{log_dir}/run={run_id}")
+
+
 def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
                     as_of: str = DEFAULT_AS_OF, batch_id: int = 1,
-                    on_published: Callable[[str], None] | None = None) -> DataFrame:
+                    on_published: Callable[[str], None] | None = None,
+                    message_log: str | None = None) -> DataFrame:
     """Build and publish every warehouse table in dependency order.
 
     Safe to re-run on the same ``out_dir`` after a stop: published tables
     are kept, the others are rebuilt with the first attempt's parameters.
     ``on_published`` is called with each table name after it is published.
-    Returns one row per table with its row count.
+    With ``message_log`` the run's audit messages are also appended to that
+    long-lived log. Returns one row per table with its row count.
     """
     out_dir = out_dir or work_path(spark, "warehouse")
     params = _run_params(spark, out_dir, as_of, batch_id)
@@ -310,6 +322,9 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
             "overwrite").parquet(_marker(out_dir, table))
         if on_published is not None:
             on_published(table)
+    if message_log is not None:
+        run_id = params["run_ts"].strftime("%Y%m%dT%H%M%S%f")
+        append_messages(read_table(spark, out_dir, "dimessages"), message_log, run_id)
     return table_row_counts(spark, out_dir)
 
 

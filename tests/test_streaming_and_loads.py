@@ -144,3 +144,15 @@ def test_compaction_keeps_the_merged_table(spark):
     after = sorted(tuple(r) for r in read_merged(spark, table, ["k"], schema).collect())
     assert before == [(1, "a"), (2, "c"), (3, "d")]
     assert after == [(2, "c"), (3, "d")]
+
+
+def test_message_log_keeps_earlier_runs(spark, small):
+    from ledgerforge.plans.loads import historical_load
+    log = tempfile.mkdtemp(prefix="lf-log-") + "/messages"
+    a = tempfile.mkdtemp(prefix="lf-wh-")
+    b = tempfile.mkdtemp(prefix="lf-wh-")
+    historical_load(spark, small, a, message_log=log)
+    first = spark.read.parquet(log).count()
+    historical_load(spark, small, b, message_log=log)
+    historical_load(spark, small, b, message_log=log)  # a re-run adds nothing
+    assert spark.read.parquet(log).count() == 2 * first
