@@ -59,7 +59,8 @@ def to_xml_layout(actions: DataFrame) -> DataFrame:
                                        _phone_out(1), _phone_out(2), _phone_out(3))).alias("ContactInfo"),
         F.when(t.isNotNull(), F.struct(t["c_lcl_tx_id"].alias("C_LCL_TX_ID"),
                                        t["c_nat_tx_id"].alias("C_NAT_TX_ID"))).alias("TaxInfo"),
-        F.when(F.col("ca_id").isNotNull(), F.struct(
+        F.when(F.coalesce(F.col("ca_id").cast("string"), F.col("ca_tax_st"),
+                          F.col("ca_b_id").cast("string"), F.col("ca_name")).isNotNull(), F.struct(
             F.col("ca_id").cast("string").alias("_CA_ID"), F.col("ca_tax_st").alias("_CA_TAX_ST"),
             F.col("ca_b_id").cast("string").alias("CA_B_ID"),
             F.col("ca_name").alias("CA_NAME"))).alias("Account"))
