@@ -80,7 +80,9 @@ def build_prospect_conversion_model(prospects: DataFrame, actions: DataFrame,
         *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c)
           for c in DEMOGRAPHIC_NUMERIC])
     train = train if train is not None else F.substring("agencyid", -1, 1).between("A", "M")
-    s = fit_and_score(p, train, "label", DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_NUMERIC)
+    # demographics carry little signal here; strong shrinkage keeps the
+    # scores calibrated instead of fitting noise on a small training half
+    s = fit_and_score(p, train, "label", DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_NUMERIC, reg=0.5)
     return s.select("agencyid", "label", F.col("_p").alias("p_customer"))
 
 

@@ -156,3 +156,21 @@ def test_message_log_keeps_earlier_runs(spark, small):
     historical_load(spark, small, b, message_log=log)
     historical_load(spark, small, b, message_log=log)  # a re-run adds nothing
     assert spark.read.parquet(log).count() == 2 * first
+
+
+def test_conversion_model_is_calibrated_on_held_out_prospects(spark, medium):
+    import math
+    from ledgerforge.plans.models import prospect_conversion_model
+    rows = prospect_conversion_model(spark, medium).collect()
+    held = [r for r in rows if not ("A" <= r.agencyid[-1] <= "M")]
+    train = [r for r in rows if "A" <= r.agencyid[-1] <= "M"]
+    rate = sum(r.label for r in train) / len(train)
+    obs = sum(r.label for r in held) / len(held)
+    assert all(0.0 <= r.p_customer <= 1.0 for r in rows)
+    assert abs(sum(r.p_customer for r in held) / len(held) - obs) <= 0.02
+
+    def ll(p, y):
+        p = min(max(p, 1e-12), 1 - 1e-12)
+        return -(y * math.log(p) + (1 - y) * math.log(1 - p))
+    assert (sum(ll(r.p_customer, r.label) for r in held) / len(held)
+            <= sum(ll(rate, r.label) for r in held) / len(held) + 0.01)
