@@ -6,10 +6,12 @@ lowest bits of every minimum, packed into four longs, estimate their
 similarity by counting bits, corrected for chance agreement. What passes is
 confirmed on the whole sets.
 
-A bucket of alike classes is never expanded into pairs. First every class is
-compared with one close class of smaller id, which already joins most
-groups. Only buckets that still hold several components are looked at
-again, and there only pairs across components.
+A bucket of alike classes is never expanded into pairs. Its hub is the class
+that shares the most buckets with others, such as the text that all others
+were copied from. First every class is compared with its closest hub, which
+already joins most groups. Only buckets that still hold several components
+are looked at again: blocks of their sets are compared as matrices inside a
+task, which returns one link for each two components that touch.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ BAND_ROWS = 5
 BANDS = MINIMA // BAND_ROWS
 #: An estimate has a standard error under 0.05; six of them below the limit lose no link.
 ESTIMATE_MARGIN = 0.25
+#: Classes of a bucket that are compared at once.
+BLOCK_CLASSES = 800
 
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, MINIMA + 1001, dtype=np.uint64))
@@ -117,6 +121,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("src", "dst")
 
 
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all intersections of some sets of hashes."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = seen[column] > 1
+    owner, column = owner[shared], (np.cumsum(seen > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, column[-1] + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, (at, at + 4096)))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[part], column[part] - at] = 1
+        total += held @ held.T
+    return total
+
+
+def _touching(percent: int):
+    """In two blocks of a bucket, one confirmed link for each two components that have any."""
+    def touching(group: pa.Table) -> pa.Table:
+        ids, labels = (group.column(x).to_numpy() for x in ("id", "lab"))
+        sets = [x.values.to_numpy() for x in group.column("shingles")]
+        sizes = np.array([len(x) for x in sets])
+        common = common_counts(sets)
+        near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        x, y = np.nonzero(near & (labels[:, None] < labels))
+        _, first = np.unique(np.column_stack([labels[x], labels[y]]), axis=0, return_index=True)
+        return pa.table([ids[x[first]], ids[y[first]]], names=["src", "dst"])
+    return touching
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` % similar, directly or in steps.
 
@@ -134,8 +169,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int
                      .select(*prints, "first.*").withColumnRenamed("doc_id", "id"), "minhash-classes")
 
     spread = classes.select("id", F.explode("bands").alias("band"))
-    heads = spread.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last"))
-    buckets = stored(spread.join(heads.filter("head < last").select("band", "head"), "band"), "minhash-buckets")
+    shared = stored(spread.join(spread.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"),
+                    "minhash-shared")
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    hubs = (shared.join(company, "id").groupBy("band")
+            .agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("hub")))
+    buckets = stored(shared.select("band", "id").join(hubs, "band"), "minhash-buckets")
     limit = percent / 100 - ESTIMATE_MARGIN
     bits = classes.select("id", "bits")
 
@@ -148,22 +187,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int
     sets = stored(docs.select("doc_id", "text").join(members.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
                   .mapInArrow(_sets(shingle_words), "id bigint, shingles array<bigint>"), "shingle-sets")
 
-    stars = buckets.filter("head < id").select(F.col("head").alias("src"), F.col("id").alias("dst")).distinct()
+    stars = buckets.filter("hub != id").select(F.col("hub").alias("src"), F.col("id").alias("dst")).distinct()
     closest = (estimated(stars).groupBy("dst")
                .agg(F.max_by("src", F.struct("estimate", -F.col("src"))).alias("src")).select("src", "dst"))
     links = stored(_confirmed(closest, sets, percent), "near-links")
     groups = stored(connected_components(members.withColumnRenamed("id", "v"), links), "near-groups")
 
-    placed = buckets.select("band", "id").join(groups.toDF("id", "lab"), "id")
-    sizes = placed.groupBy("band", "lab").count()
-    mixed = (sizes.groupBy("band").agg(F.max_by("lab", F.struct("count", "lab")).alias("main"),
-                                       F.count("*").alias("labs")).filter("labs > 1").select("band", "main"))
-    placed = stored(placed.join(mixed, "band"), "mixed-buckets")
-    across = (placed.filter("lab != main").select("band", F.col("id").alias("x"), F.col("lab").alias("x_lab"))
-              .join(placed.select("band", F.col("id").alias("y"), F.col("lab").alias("y_lab")), "band")
-              .filter("x_lab != y_lab")
-              .select(F.least("x", "y").alias("src"), F.greatest("x", "y").alias("dst")).distinct())
-    more = stored(_confirmed(estimated(across).select("src", "dst"), sets, percent), "near-links")
+    placed = stored(buckets.select("band", "id").join(groups.toDF("id", "lab"), "id"), "placed-classes")
+    # bands that gather the same classes need one look only
+    mixed = (placed.groupBy("band").agg(F.min("lab").alias("low"), F.max("lab").alias("high"),
+                                        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"))
+             .filter("low < high").dropDuplicates(["n", "members"])
+             .select("band", F.ceil(F.col("n") / BLOCK_CLASSES).cast("int").alias("blocks")))
+    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    paired = (placed.join(mixed, "band").withColumn("mine", mine)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("band", "id", "lab", F.least("mine", "other").alias("a"), F.greatest("mine", "other").alias("b")))
+    more = stored(paired.join(sets, "id").groupBy("band", "a", "b")
+                  .applyInArrow(_touching(percent), "src bigint, dst bigint"), "near-links")
     groups = connected_components(groups.select("v"), links.unionByName(more))
 
     named = (classes.select(*prints, "id").join(groups.toDF("id", "lab"), "id", "left")

@@ -62,6 +62,20 @@ def test_equals_all_pairs(spark, percent, size):
     assert sorted(map(tuple, got), key=repr) == expected(rows, percent, size)
 
 
+def test_large_loose_group_in_blocks(spark, monkeypatch):
+    """Copies with few to many edits: some touch only others that were edited alike."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 7)
+    pick = random.Random(2)
+    rows = []
+    for i in range(120):
+        words = [f"w{k}" for k in range(200)]
+        for k in pick.sample(range(200), pick.randrange(14)):
+            words[k] = f"x{pick.randrange(3)}"
+        rows.append((i * 7 % 120, " ".join(words)))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), 85, 3)
+    assert sorted(map(tuple, got.collect()), key=repr) == expected(rows, 85, 3)
+
+
 def test_drops_all_but_one(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, None), (None, "a b c d e f")],
                                  "doc_id bigint, text string")
