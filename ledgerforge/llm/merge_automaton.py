@@ -92,6 +92,13 @@ def _classes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return of, rows[np.unique(of, return_index=True)[1]]
 
 
+def _transposed(bits: np.ndarray, count: int) -> np.ndarray:
+    """Columns of a packed bit table as packed rows, some at a time to save memory."""
+    return np.concatenate([
+        np.packbits(np.unpackbits(bits[:, k:k + 64], axis=1, bitorder="little").T, axis=1, bitorder="little")
+        for k in range(0, bits.shape[1], 64)])[:count]
+
+
 def compile_merges(labels: list[bytes], merges: list[tuple[int, int, int]], specials: dict[str, int]) -> MergeAutomaton:
     """Build the automaton from (left, right, merged) token ids in order of their rank.
 
@@ -129,9 +136,9 @@ def compile_merges(labels: list[bytes], merges: list[tuple[int, int, int]], spec
                 arcs[c, into_c >> 3] |= bit[into_c & 7]
 
     row_class, rows = _classes(arcs)
-    by_column = np.unpackbits(rows, axis=1, bitorder="little", count=len(inner)).T
-    column_class, columns = _classes(np.packbits(by_column, axis=1, bitorder="little"))
-    table = np.packbits(np.unpackbits(columns, axis=1, bitorder="little", count=len(rows)).T, axis=1, bitorder="little")
+    del arcs
+    column_class, columns = _classes(_transposed(rows, len(inner)))
+    table = _transposed(columns, len(rows))
     row_of, column_of = [0] * len(labels), [-1] * len(labels)
     for token, s in state.items():
         row_of[token] = int(row_class[s])

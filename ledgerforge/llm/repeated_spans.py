@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.llm.words import SPACED, hash_words, slices, windows
+from ledgerforge.llm.words import SPACED, hash_words, mix, slices, windows
 
 EDGE_WORDS = 13
+INNER_WORDS = 5
 #: Edges in one bucket, on average; the number of buckets follows the text.
 BUCKET_EDGES = 500_000
 _BYTES_PER_WORD = 5
@@ -36,10 +37,22 @@ _KEPT = ("doc_id bigint, text string, n_words bigint, n_removed bigint, "
 
 
 def _edge_prints(words, edge_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per edge: 56 bits of its hash, independent bits for its bucket, and its first word."""
+    """Per edge: 56 bits of its hash, bits that choose its bucket, and its first word.
+
+    The bucket follows the edge's smallest inner run of words. Neighbouring
+    edges mostly share it, so a document sends few buckets its edges.
+    """
     prints, at = windows(words, edge_words)
-    spread, _ = windows(words, edge_words, seed=1)
-    return prints >> np.uint64(8), spread, at
+    inner = min(INNER_WORDS, edge_words)
+    smallest = np.full(len(words.hashes), np.iinfo(np.uint64).max, np.uint64)
+    hashes, inner_at = windows(words, inner, seed=1)
+    smallest[inner_at] = hashes
+    width, wanted = 1, edge_words - inner + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        smallest[:-step] = np.minimum(smallest[:-step], smallest[step:])
+        width += step
+    return prints >> np.uint64(8), mix(smallest[at]), at
 
 
 def _pack(prints: np.ndarray) -> bytes:
