@@ -40,6 +40,7 @@ def main(argv=None) -> None:
     h.add_argument("--out", required=True)
     h.add_argument("--as-of", default="2017-07-07")
     h.add_argument("--batch-id", type=int, default=1)
+    h.add_argument("--message-log", help="log that several loads append to; by default one under --out")
     j = sub.add_parser("job")
     j.add_argument("name")
     j.add_argument("--feeds", required=True)
@@ -52,7 +53,8 @@ def main(argv=None) -> None:
     ensure_checkpoint_dir(spark)
     if args.cmd == "historical-load":
         from ledgerforge.plans.loads import historical_load
-        historical_load(spark, args.feeds, args.out, args.as_of, args.batch_id).show(50, False)
+        historical_load(spark, args.feeds, args.out, args.as_of, args.batch_id,
+                        message_log=args.message_log).show(50, False)
     else:
         find_job(args.name)(spark, args.feeds).write.mode("errorifexists").parquet(args.out)
 

@@ -29,11 +29,6 @@ def missing_to_null(c, tokens=MISSING_TOKENS) -> Column:
     return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
 
 
-def all_digits(c) -> Column:
-    """True when the text holds only digits; the empty string counts."""
-    return F.length(F.translate(col_(c), "0123456789", "")) == 0
-
-
 def upper_full(c) -> Column:
     """Upper-case with the full Unicode mapping ('ß' becomes 'SS').
 

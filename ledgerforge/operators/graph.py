@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerforge.session import ensure_checkpoint_dir
 
 
-def resolve_chains(state: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(state: DataFrame) -> DataFrame:
     """Follow pointers until each node reaches a terminal.
 
     ``state`` has columns node, nxt, dist (int), done (bool), root, broken
@@ -33,11 +33,10 @@ def resolve_chains(state: DataFrame, max_rounds: int = 64) -> DataFrame:
     cols = ["node", "nxt", "dist", "done", "root", "broken"]
     state = state.select(*cols).checkpoint(eager=True)
     open_count = state.filter(~F.col("done")).count()
-    rounds = 0
-    while open_count > 0 and rounds < max_rounds:
-        rounds += 1
+    while open_count > 0:
         target = state.select(*[F.col(c).alias(f"t_{c}") for c in cols])
-        stepped = state.join(target, (~F.col("done")) & (F.col("nxt") == F.col("t_node")), "left")
+        # finished rows share few roots; only open ones are dealt out by their pointer
+        stepped = state.filter(~F.col("done")).join(target, F.col("nxt") == F.col("t_node"), "left")
         moved = F.col("t_node").isNotNull()
         state = stepped.select(
             "node",
@@ -46,7 +45,7 @@ def resolve_chains(state: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(moved, F.col("t_done")).otherwise(F.col("done")).alias("done"),
             F.when(moved, F.col("t_root")).otherwise(F.col("root")).alias("root"),
             F.when(moved, F.col("t_broken")).otherwise(F.col("broken")).alias("broken"),
-        ).checkpoint(eager=True)
+        ).unionByName(state.filter("done")).checkpoint(eager=True)
         now_open = state.filter(~F.col("done")).count()
         if now_open == open_count:
             # nothing resolved in a whole round: what is left loops forever
@@ -55,7 +54,7 @@ def resolve_chains(state: DataFrame, max_rounds: int = 64) -> DataFrame:
     return state
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected component.
 
     ``nodes`` has column ``v``; ``edges`` has ``src`` and ``dst`` (either
@@ -68,7 +67,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
     labels = nodes.select("v", F.col("v").alias("lab")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         cand = both.join(labels.withColumnRenamed("v", "src"), "src").select(
             F.col("dst").alias("v"), "lab")
         merged = labels.unionByName(cand).groupBy("v").agg(F.min("lab").alias("lab"))
@@ -79,6 +79,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         changed = (jumped.join(labels.withColumnRenamed("lab", "old"), "v")
                    .filter(F.col("lab") != F.col("old")).limit(1).count())
         labels = jumped
-        if changed == 0:
-            break
     return labels

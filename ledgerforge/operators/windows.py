@@ -20,31 +20,11 @@ from ledgerforge.session import ensure_checkpoint_dir
 _SHIFT = 33
 
 
-# Groups up to this many rows are summed by a plain window in one task.
-HOT_GROUP_ROWS = 2_000_000
-
-
-def running_total(df: DataFrame, group: list[str], order: list, value: str, out: str,
-                  hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def running_total(df: DataFrame, group: list[str], order: list, value: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the group's rows up to and
     including this one in ``order`` (which must be a total order within a
-    group for the result to be deterministic).
-
-    The largest group size is measured first (one grouped count); only when
-    some group exceeds ``hot_group_rows`` is the split plan used, otherwise
-    a plain window is cheaper.
-    """
+    group for the result to be deterministic)."""
     order_cols: list[Column] = [F.col(c) if isinstance(c, str) else c for c in order]
-    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= hot_group_rows:
-        w = (Window.partitionBy(*group).orderBy(*order_cols)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return df.withColumn(out, F.sum(value).over(w))
-    return _split_running_total(df, group, order_cols, value, out)
-
-
-def _split_running_total(df: DataFrame, group: list[str], order_cols: list[Column], value: str,
-                         out: str) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     src = df.persist(StorageLevel.MEMORY_AND_DISK)
     ordered = (src.orderBy(*[F.col(g) for g in group], *order_cols)

@@ -2,46 +2,67 @@
 
 Each merge reads the stored table, touches only the keys the batch
 changes, and returns the complete new table: rows the batch does not
-touch pass through unchanged. The same batch applied twice gives the same
-table.
+touch pass through unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerforge.functions.dates import date_key, end_of_time, time_key
+from ledgerforge.functions.dates import date_key, end_of_time
 from ledgerforge.functions.text import gender_any_case
 from ledgerforge.plans.trading import daily_cash, lifecycle_rows, trade_milestones
 from ledgerforge.sources.actions import flat_view
+from ledgerforge.sources.files import read_if_exists
 
 
 def merge_cash_balances(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Add a batch of postings to a running-balance table.
 
-    Each (account, day) of the batch gets the batch's net for the day and a
-    balance continuing from the account's last stored balance before the
-    batch (0 for a new account). Stored rows on days the batch does not
-    touch are kept as they are.
+    The batch's net of each (account, day) is added to that day, stored or
+    new, and to every later balance of the account. Accounts that the batch
+    does not touch, and days before its first, stay as they are.
     """
-    daily = daily_cash(batch)
-    first_day = daily.groupBy("accountid").agg(F.min("day").alias("_first"))
     stored = existing.select("accountid", "sk_dateid", "day_net", "cash")
-    last = (stored.join(first_day, "accountid")
-            .filter(F.col("sk_dateid") < date_key("_first"))
-            .groupBy("accountid").agg(F.max(F.struct("sk_dateid", "cash")).alias("_l"))
-            .select("accountid", F.col("_l.cash").alias("_base")))
-    w = (Window.partitionBy("accountid").orderBy("day")
+    added = daily_cash(batch).select("accountid", date_key("day").alias("sk_dateid"),
+                                     F.col("day_net").alias("_added"))
+    w = (Window.partitionBy("accountid").orderBy("sk_dateid")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    new_rows = daily.join(last, "accountid", "left").select(
-        "accountid", date_key("day").alias("sk_dateid"),
-        F.col("day_net").cast("decimal(15,2)").alias("day_net"),
-        (F.coalesce("_base", F.lit(0)) + F.sum("day_net").over(w)).cast("decimal(17,2)")
-        .alias("cash"))
-    kept = stored.join(new_rows.select("accountid", "sk_dateid"), ["accountid", "sk_dateid"],
-                       "left_anti")
-    return kept.unionByName(new_rows)
+    zero = F.lit(0)
+    return stored.join(added, ["accountid", "sk_dateid"], "full_outer").select(
+        "accountid", "sk_dateid",
+        (F.coalesce("day_net", zero) + F.coalesce("_added", zero)).cast("decimal(15,2)").alias("day_net"),
+        (F.coalesce(F.last("cash", ignorenulls=True).over(w), zero)
+         + F.coalesce(F.sum("_added").over(w), zero)).cast("decimal(17,2)").alias("cash"))
+
+
+_BALANCES = "accountid long, sk_dateid int, day_net decimal(15,2), cash decimal(17,2)"
+
+
+def apply_cash_batch(spark: SparkSession, table: str, batch: DataFrame,
+                     batch_id: int | None = None) -> DataFrame:
+    """Merge a batch into the balance table kept under ``table``, once.
+
+    Without ``batch_id`` the batch gets the next free one. A batch whose id
+    was applied before changes nothing. Each version is complete before the
+    list of batches names it. Returns the table as it is then.
+    """
+    done = read_if_exists(spark, f"{table}/batches", "batch_id int, path string")
+    last = done.orderBy(F.desc("batch_id")).first()
+    batch_id = batch_id if batch_id is not None else 1 + (last.batch_id if last else 0)
+    if done.filter(F.col("batch_id") == batch_id).isEmpty():
+        if last and batch_id < last.batch_id:
+            raise ValueError(f"batch {batch_id} is older than the last one, {last.batch_id}")
+        stored = spark.read.parquet(last.path) if last else spark.createDataFrame([], _BALANCES)
+        path = f"{table}/version={uuid.uuid4().hex}"
+        merge_cash_balances(stored, batch).write.parquet(path)
+        spark.createDataFrame([(batch_id, path)], "batch_id int, path string").write.mode("append").parquet(
+            f"{table}/batches")
+        return spark.read.parquet(path)
+    return spark.read.parquet(last.path)
 
 
 _FIELDS = [("taxid", "c_tax_id", "string"), ("lastname", "c_l_name", "string"),
@@ -129,13 +150,3 @@ def merge_trade_lifecycle(existing: DataFrame, trades: DataFrame, batch_history:
                                       "left_semi"), both)
     return rows.select(*existing.columns) if set(existing.columns) <= set(rows.columns) else rows
 
-
-def lifecycle_keys(df: DataFrame) -> DataFrame:
-    """The trade table's key columns as stored by the merge."""
-    return df.select("tradeid", "status", "create_ts", "close_ts",
-                     date_key("create_ts").alias("sk_createdateid"),
-                     date_key("close_ts").alias("sk_closedateid"))
-
-
-__all__ = ["merge_cash_balances", "merge_customer_versions", "merge_trade_lifecycle",
-           "lifecycle_keys", "time_key"]

@@ -19,13 +19,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.operators.quality import null_rows
 from ledgerforge.plans import audit, warehouse as wh
 from ledgerforge.plans.common import status_types, trade_types
 from ledgerforge.schemas import DEFAULT_AS_OF, FEEDS, WAREHOUSE_TEXT_WIDTHS
 from ledgerforge.session import work_path
 from ledgerforge.sources.actions import flat_view
 from ledgerforge.sources.feeds import Feeds
+from ledgerforge.sources.files import read_if_exists
 from ledgerforge.sources.finwire import record_type, split_cmp, split_fin, split_sec
 
 # ----------------------------------------------------------------- staging
@@ -226,10 +226,7 @@ def _marker(out_dir: str, table: str) -> str:
 
 
 def published_path(spark: SparkSession, out_dir: str, table: str) -> str | None:
-    try:
-        row = spark.read.parquet(_marker(out_dir, table)).first()
-    except Exception:
-        return None
+    row = read_if_exists(spark, _marker(out_dir, table), "table string, path string").first()
     return row["path"] if row else None
 
 
@@ -244,12 +241,9 @@ def read_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 def _run_params(spark: SparkSession, out_dir: str, as_of: str, batch_id: int) -> dict:
     """Parameters of the run, fixed by its first attempt."""
     path = f"{out_dir}/_run"
-    try:
-        row = spark.read.parquet(path).first()
-        if row is not None:
-            return row.asDict()
-    except Exception:
-        pass
+    row = read_if_exists(spark, path, "as_of string, batch_id int, run_ts timestamp_ntz").first()
+    if row is not None:
+        return row.asDict()
     ts = spark.range(1).select(F.current_timestamp().cast("timestamp_ntz")).first()[0]
     spark.createDataFrame([(as_of, batch_id, ts)], "as_of string, batch_id int, "
                                                    "run_ts timestamp_ntz").write.mode(
@@ -276,8 +270,9 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
     Safe to re-run on the same ``out_dir`` after a stop: published tables
     are kept, the others are rebuilt with the first attempt's parameters.
     ``on_published`` is called with each table name after it is published.
-    With ``message_log`` the run's audit messages are also appended to that
-    long-lived log. Returns one row per table with its row count.
+    The run's audit messages are also appended to the long-lived
+    ``message_log``, by default the folder ``message_log`` in ``out_dir``.
+    Returns one row per table with its row count.
     """
     out_dir = out_dir or work_path(spark, "warehouse")
     params = _run_params(spark, out_dir, as_of, batch_id)
@@ -322,9 +317,8 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
             "overwrite").parquet(_marker(out_dir, table))
         if on_published is not None:
             on_published(table)
-    if message_log is not None:
-        run_id = params["run_ts"].strftime("%Y%m%dT%H%M%S%f")
-        append_messages(read_table(spark, out_dir, "dimessages"), message_log, run_id)
+    run_id = params["run_ts"].strftime("%Y%m%dT%H%M%S%f")
+    append_messages(read_table(spark, out_dir, "dimessages"), message_log or f"{out_dir}/message_log", run_id)
     return table_row_counts(spark, out_dir)
 
 
@@ -340,7 +334,3 @@ def table_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def historical_load_job(spark: SparkSession, root: str) -> DataFrame:
     """The whole historical load into a fresh folder; row count per table."""
     return historical_load(spark, root)
-
-
-def required_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    return null_rows(df, cols)

@@ -101,8 +101,8 @@ def _name_history(records: DataFrame) -> DataFrame:
                       F.col("pts").alias("from_ts"), F.lead("pts").over(w).alias("to_ts"))
 
 
-def resolve_company(refs: DataFrame, records: DataFrame, ref_col: str, ts_col: str,
-                    id_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+def resolve_company(refs: DataFrame, records: DataFrame, ref_col: str,
+                    ts_col: str) -> tuple[DataFrame, DataFrame]:
     """Resolve a company reference at a point in time.
 
     An all-digit reference names the company with that CIK as a number
@@ -111,23 +111,19 @@ def resolve_company(refs: DataFrame, records: DataFrame, ref_col: str, ts_col: s
     ``(resolved, unresolved)``; resolved rows gain ``companyid`` (the
     smallest match if several companies qualify).
     """
-    digits = F.col(ref_col).rlike("^[0-9]+$")
+    asked = refs.select(F.col(ref_col).alias("_ref"), F.col(ts_col).alias("_at")).distinct()
+    digits = F.col("_ref").rlike("^[0-9]+$")
     known = (split_cmp(records).filter(F.col("cik").isNotNull())
-             .select(F.col("cik").alias("_cik")).distinct())
-    by_id = (refs.filter(digits)
-             .join(known, F.col(ref_col).try_cast("bigint") == F.col("_cik"))
-             .withColumnRenamed("_cik", "companyid"))
+             .select(F.col("cik").alias("companyid")).distinct())
+    by_id = asked.filter(digits).join(known, F.col("_ref").try_cast("bigint") == F.col("companyid"))
     names = _name_history(records)
-    by_name = (refs.filter(~digits | F.col(ref_col).isNull())
-               .join(names, (F.col(ref_col) == F.col("ref_name"))
-                     & (F.col("from_ts") <= F.col(ts_col))
-                     & (F.col("to_ts").isNull() | (F.col(ts_col) < F.col("to_ts"))))
-               .drop("ref_name", "from_ts", "to_ts")
-               .withColumnRenamed("cik", "companyid"))
-    matched = by_id.unionByName(by_name)
-    resolved = (matched.groupBy(*id_cols)
-                .agg(F.min("companyid").alias("companyid")))
-    full = refs.join(resolved, id_cols, "left")
+    by_name = (asked.filter(~digits)
+               .join(names, (F.col("_ref") == F.col("ref_name")) & (F.col("from_ts") <= F.col("_at"))
+                     & (F.col("to_ts").isNull() | (F.col("_at") < F.col("to_ts"))))
+               .select("_ref", "_at", F.col("cik").alias("companyid")))
+    found = by_id.unionByName(by_name).groupBy("_ref", "_at").agg(F.min("companyid").alias("companyid"))
+    full = refs.join(found, (F.col(ref_col) == F.col("_ref")) & F.col(ts_col).eqNullSafe(F.col("_at")),
+                     "left").drop("_ref", "_at")
     return (full.filter(F.col("companyid").isNotNull()),
             full.filter(F.col("companyid").isNull()).drop("companyid"))
 
@@ -139,8 +135,7 @@ def _distinct_sec(records: DataFrame) -> DataFrame:
 def build_security_point_in_time(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     spark = records.sparkSession
     sec = _distinct_sec(records).filter(F.col("symbol").isNotNull() & F.col("pts").isNotNull())
-    cols = [c for c in sec.columns]
-    resolved, rejects = resolve_company(sec, records, "co_name_or_cik", "pts", cols)
+    resolved, rejects = resolve_company(sec, records, "co_name_or_cik", "pts")
     value_cols = [c for c in resolved.columns if c not in ("symbol", "pts")]
     one = _one_per(resolved, ["symbol", "pts"], value_cols)
     st = status_types(spark)
@@ -262,11 +257,7 @@ def security_dividend_yield(spark: SparkSession, root: str) -> DataFrame:
 def counted_filings(records: DataFrame) -> DataFrame:
     """Parsed filings resolved to a company; per company and quarter the
     filing with the latest pts counts."""
-    fin = split_fin(records)[0].withColumn("_fid", F.monotonically_increasing_id())
-    resolved, _ = resolve_company(
-        fin.select("_fid", "pts", "year", "quarter", "revenue", "earnings", "eps",
-                   "co_name_or_cik"),
-        records, "co_name_or_cik", "pts", ["_fid"])
+    resolved, _ = resolve_company(split_fin(records)[0], records, "co_name_or_cik", "pts")
     latest = (resolved.groupBy("companyid", "year", "quarter")
               .agg(F.max(F.struct("pts", "eps", "revenue", "earnings")).alias("_f")))
     return latest.select("companyid", "year", "quarter", F.col("_f.pts").alias("pts"),

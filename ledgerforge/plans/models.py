@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,27 +20,27 @@ from ledgerforge.plans.common import account_openings
 from ledgerforge.sources.feeds import Feeds
 
 
+# Categories share this many columns, however many symbols there are.
+HASHED_FEATURES = 4096
+
+
 def fit_and_score(df: DataFrame, train: Column, label: str, categorical: list[str],
                   numeric: list[str], reg: float = 0.01) -> DataFrame:
     """Fit a logistic regression on the rows where ``train`` holds and add
     ``_p``, the probability of label 1, to every row of ``df``."""
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep")
-           for c in categorical]
-    enc = OneHotEncoder(inputCols=[f"{c}__i" for c in categorical],
-                        outputCols=[f"{c}__v" for c in categorical], handleInvalid="keep")
-    asm = VectorAssembler(inputCols=[f"{c}__v" for c in categorical] + numeric,
-                          outputCol="__features", handleInvalid="keep")
+    hashed = FeatureHasher(inputCols=categorical, outputCol="__hashed", numFeatures=HASHED_FEATURES,
+                           categoricalCols=categorical)
+    asm = VectorAssembler(inputCols=["__hashed", *numeric], outputCol="__features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="__features", labelCol=label, regParam=reg,
                             elasticNetParam=0.0, maxIter=100, probabilityCol="__prob",
                             rawPredictionCol="__raw", predictionCol="__pred")
     filled = df.fillna(0, subset=numeric).select(
         *[F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit("?")).alias(c)
           if c in categorical else F.col(c) for c in df.columns])
-    model = Pipeline(stages=idx + [enc, asm, lr]).fit(filled.filter(train))
+    model = Pipeline(stages=[hashed, asm, lr]).fit(filled.filter(train))
     scored = model.transform(filled)
     return scored.withColumn("_p", vector_to_array("__prob")[1]).drop(
-        "__features", "__prob", "__raw", "__pred",
-        *[f"{c}__i" for c in categorical], *[f"{c}__v" for c in categorical])
+        "__hashed", "__features", "__prob", "__raw", "__pred")
 
 
 def build_trade_cancel_model(trades: DataFrame, train: Column | None = None) -> DataFrame:

@@ -113,7 +113,7 @@ def test_action_xml_with_prefixed_tags(spark, tmp_path):
     # made-up actions for the test, in the file layout the generator writes
     p.write_text(
         '<?xml version="1.0" encoding="UTF-8"?>\n'
-        '<TPCDI:Actions xmlns:TPCDI="http://www.tpc.org/tpc-di">\n'
+        '<TPCDI:Actions xmlns:TPCDI="http://brokerage.example/actions">\n'
         '<TPCDI:Action ActionType="NEW" ActionTS="2012-07-01T12:36:14">'
         '<Customer C_ID="7" C_TAX_ID="123" C_GNDR="F" C_TIER="2" C_DOB="1960-01-02">'
         '<Name><C_L_NAME>Doe</C_L_NAME><C_F_NAME>Jo</C_F_NAME><C_M_NAME></C_M_NAME></Name>'

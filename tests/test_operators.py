@@ -159,7 +159,18 @@ def test_running_total_splits_a_hot_group(spark):
     for g, t, v in sorted(rows):
         acc[g] = acc.get(g, 0) + v
         expected[(g, t)] = acc[g]
-    for limit in (100, 10 ** 9):  # split plan, then plain window
-        got = {(r.g, r.t): r.run
-               for r in running_total(df, ["g"], ["t"], "v", "run", hot_group_rows=limit).collect()}
-        assert got == expected
+    got = {(r.g, r.t): r.run for r in running_total(df, ["g"], ["t"], "v", "run").collect()}
+    assert got == expected
+
+
+def test_security_with_blank_fields_keeps_its_company(spark):
+    """A security line without dividend, share count or dates still resolves."""
+    from ledgerforge.plans.market import build_security_point_in_time
+    company = "20150101-090000CMP" + "Acme".ljust(60) + "0000000042" + "ACTV" + "BK" + "AAA".ljust(4)
+    security = "20150201-090000SEC" + "ACM".ljust(15) + "COMMON" + "ACTV" + "Acme share".ljust(70) + "NYSE".ljust(6)
+    lines = [company.ljust(543), security + " " * 13 + " " * 16 + " " * 12 + "0000000042".ljust(60),
+             security.replace("ACM ", "NON ") + " " * 13 + " " * 16 + " " * 12 + "Nobody".ljust(60)]
+    records = spark.createDataFrame([("FINWIRE2015Q1", x) for x in lines], "file_name string, line string")
+    kept, rejects = build_security_point_in_time(records)
+    assert [(r.symbol, r.companyid, r.dividend) for r in kept.collect()] == [("ACM", 42, None)]
+    assert [r.symbol for r in rejects.collect()] == ["NON"]
