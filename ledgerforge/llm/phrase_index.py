@@ -33,6 +33,7 @@ NEAR_WORDS = 20
 GAP = 64
 BLOCK_WORDS = 250_000
 PART_WORDS = 4096
+SEGMENT_BYTES = 4 << 20
 
 INDEX_SCHEMA = ("doc_ids array<bigint>, n_words array<bigint>, terms binary, starts binary, "
                 "positions binary")
@@ -53,7 +54,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", SEGMENT_BYTES):
         words = hash_words(part.column("text"), ALPHANUMERIC)
         places = np.arange(len(words.hashes)) + words.owners * GAP
         order = np.argsort(words.hashes, kind="stable")

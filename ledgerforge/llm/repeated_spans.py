@@ -28,7 +28,7 @@ INNER_WORDS = 5
 BUCKET_EDGES = 500_000
 _BYTES_PER_WORD = 5
 _PRINT_BYTES = 7
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 6 << 20
 
 _EDGES = "bucket int, settled boolean, doc_ids array<bigint>, sizes array<int>, sources array<bigint>, prints binary"
 _REPEATS = "doc_id bigint, sources array<bigint>, prints binary"
