@@ -17,9 +17,10 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -57,27 +58,30 @@ class MergeAutomaton:
     column_of: list[int]
     table: bytes
     width: int
-    ids: dict[bytes, int] = field(init=False)
-    longest: int = field(init=False)
 
-    def __post_init__(self):
+    @cached_property
+    def arcs(self) -> ahocorasick.Automaton:
+        """Finds all tokens that end at each place of a word, with their lengths."""
+        found = ahocorasick.Automaton()
         special = set(self.specials.values())
-        self.ids = {x: i for i, x in enumerate(self.labels) if i not in special}
-        self.longest = max(map(len, self.ids))
-
-    def follows(self, last: int, token: int) -> bool:
-        column = self.column_of[token]
-        return column >= 0 and self.table[self.row_of[last] * self.width + (column >> 3)] >> (column & 7) & 1
+        for token, label in enumerate(self.labels):
+            if label and token not in special:
+                found.add_word(label.decode("latin-1"), (token, len(label)))
+        found.make_automaton()
+        return found
 
     def encode_word(self, word: bytes) -> list[int]:
-        """The word's only path, found by following arcs from each reached position."""
+        """The word's only path: at each place, the one token that may follow what lies before it."""
+        row_of, column_of, table, width = self.row_of, self.column_of, self.table, self.width
         last = [-1] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.ids.get(word[start:end])
-                if token is not None and (start == 0 or self.follows(last[start], token)):
-                    last[end] = token
-                    break
+        for at, (token, size) in self.arcs.iter(word.decode("latin-1")):
+            if last[at + 1] >= 0:
+                continue
+            if start := at + 1 - size:
+                column = column_of[token]
+                if column < 0 or not table[row_of[last[start]] * width + (column >> 3)] >> (column & 7) & 1:
+                    continue
+            last[at + 1] = token
         path, end = [], len(word)
         while end:
             path.append(last[end])
