@@ -84,7 +84,10 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     def joined(spans):
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in KINDS]
     known = F.filter("spans", lambda s: s.kind != "random")
     return found.select("doc_id", *counts[:3], F.sha2(joined(known), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"), counts[3])

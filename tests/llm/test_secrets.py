@@ -32,10 +32,13 @@ def test_known_forms_and_random_strings(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
-def test_documents(spark, small):
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
-    for r in secrets.document_secrets(spark, small).collect():
+def test_documents(spark, medium):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{medium}/documents.parquet").collect()}
+    seen = 0
+    for r in secrets.document_secrets(spark, medium).collect():
         want = base(texts[r.doc_id])
         assert r.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest()
         assert [r.n_assign, r.n_access, r.n_hex] == [sum(s.startswith(k) for s in want) for k in secrets.KINDS[:3]]
-        assert set(want) <= set(r.spans.split(","))
+        assert set(want) <= {*r.spans.split(",")}
+        seen += len(want)
+    assert seen > 10
