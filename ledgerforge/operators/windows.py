@@ -2,11 +2,11 @@
 
 A window partitioned by a key sends each key's rows to one task; if one
 key holds a third of the table, that task does a third of the work. The
-running total below splits every group across tasks instead: rows are
+operators below split every group across tasks instead: rows are
 range-partitioned on (group, order) (range bounds cover the whole sort key,
 so a hot group spans many partitions), each slice computes its local
-running total, slice totals (at most one row per partition and group) are
-summed into per-slice offsets, and each row adds its slice's offset.
+result, slice results (at most one row per partition and group) are
+combined along the order, and each row adds what came before its slice.
 """
 
 from __future__ import annotations
@@ -20,10 +20,9 @@ from ledgerforge.session import ensure_checkpoint_dir
 _SHIFT = 33
 
 
-def running_total(df: DataFrame, group: list[str], order: list, value: str, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the group's rows up to and
-    including this one in ``order`` (which must be a total order within a
-    group for the result to be deterministic)."""
+def _slices(df: DataFrame, group: list[str], order: list) -> DataFrame:
+    """``df`` sorted by group and order in checkpointed slices: ``_rt_mid``
+    rises along the order and ``_rt_part`` names the slice."""
     order_cols: list[Column] = [F.col(c) if isinstance(c, str) else c for c in order]
     ensure_checkpoint_dir(df.sparkSession)
     src = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -32,6 +31,14 @@ def running_total(df: DataFrame, group: list[str], order: list, value: str, out:
                .withColumn("_rt_part", F.shiftright(F.col("_rt_mid"), _SHIFT))
                .checkpoint(eager=True))
     src.unpersist()
+    return ordered
+
+
+def running_total(df: DataFrame, group: list[str], order: list, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the group's rows up to and
+    including this one in ``order`` (which must be a total order within a
+    group for the result to be deterministic)."""
+    ordered = _slices(df, group, order)
     slice_w = (Window.partitionBy("_rt_part", *group).orderBy("_rt_mid")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ordered.withColumn("_rt_local", F.sum(value).over(slice_w))
@@ -44,3 +51,20 @@ def running_total(df: DataFrame, group: list[str], order: list, value: str, out:
                             .alias("_rt_off"))
     joined = local.join(offsets, ["_rt_part", *group])
     return joined.select(*df.columns, (F.col("_rt_off") + F.col("_rt_local")).alias(out))
+
+
+def carry_forward(df: DataFrame, group: list[str], order: list, values: list[str]) -> DataFrame:
+    """Replace each of ``values`` by its latest non-NULL value in the group's
+    rows up to and including this one in ``order``."""
+    ordered = _slices(df, group, order)
+    slice_w = (Window.partitionBy("_rt_part", *group).orderBy("_rt_mid")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ordered.withColumns({v: F.last(v, ignorenulls=True).over(slice_w) for v in values})
+    ends = ordered.groupBy("_rt_part", *group).agg(*[
+        F.max_by(v, F.when(F.col(v).isNotNull(), F.col("_rt_mid"))).alias(v) for v in values])
+    before = Window.partitionBy(*group).orderBy("_rt_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_rt_part", *group, *[
+        F.last(v, ignorenulls=True).over(before).alias(f"_rt_{v}") for v in values])
+    joined = local.join(carried, ["_rt_part", *group])
+    return joined.select(*[F.coalesce(c, f"_rt_{c}").alias(c) if c in values else F.col(c)
+                           for c in df.columns])

@@ -188,9 +188,8 @@ def _key_text(cols: list[Column]) -> Column:
 
 
 def build_duplicate_keys(f: Feeds) -> DataFrame:
-    """Repeated natural keys per feed. Rows are first counted per (key,
-    whole row), then per key: two partial aggregations, so one hot key
-    never gathers its rows in a single task."""
+    """Repeated natural keys per feed. Keys are counted alone first; whole
+    rows are compared only for the few keys that repeat."""
     specs = [
         ("hr_employees", f.hr_employees, [F.col("employeeid").cast("string")]),
         ("prospects", f.prospects, [F.col("agencyid")]),
@@ -204,16 +203,12 @@ def build_duplicate_keys(f: Feeds) -> DataFrame:
     ]
     out = None
     for name, df, key in specs:
-        row = F.xxhash64(*[F.col(c) for c in df.columns])
-        per_row = (df.select(_key_text(key).alias("key_value"), row.alias("_row"),
-                             F.struct(*[F.col(c) for c in df.columns]).alias("_r"))
-                   .groupBy("key_value", "_r").agg(F.count(F.lit(1)).alias("n")))
-        per_key = (per_row.groupBy("key_value")
-                   .agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
-                   .filter(F.col("occurrences") > 1)
-                   .select(F.lit(name).alias("table_name"), "key_value",
-                           F.col("occurrences").cast("bigint").alias("occurrences"),
-                           F.col("distinct_rows").cast("bigint").alias("distinct_rows")))
+        keyed = df.select(_key_text(key).alias("key_value"), F.struct(*df.columns).alias("row"))
+        repeated = (keyed.groupBy("key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+                    .filter(F.col("occurrences") > 1))
+        per_key = (keyed.join(repeated, "key_value").groupBy("key_value", "occurrences")
+                   .agg(F.count_distinct("row").alias("distinct_rows"))
+                   .select(F.lit(name).alias("table_name"), "key_value", "occurrences", "distinct_rows"))
         out = per_key if out is None else out.unionByName(per_key)
     return out
 
@@ -333,6 +328,8 @@ def build_type_fit(f: Feeds) -> DataFrame:
                             "fi_out_basic": "sh_out", "fi_out_dilut": "diluted_sh_out"}),
         ("prospect", f.prospects, {c: c for c in NP["prospect"]}),
         ("factholdings", f.holding_history, {"currentholding": "hh_after_qty"}),
+        ("factcashbalances", wh.build_fact_cash_balances(f.cash_transactions, f.customer_actions),
+         {"cash": "cash"}),
         ("factmarkethistory", f.daily_market, {"volume": "dm_vol", "closeprice": "dm_close"}),
     ]
     out = None

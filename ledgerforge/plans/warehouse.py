@@ -173,9 +173,7 @@ def build_dim_broker(hr: DataFrame, first_day) -> DataFrame:
 
 def dim_broker(spark: SparkSession, root: str) -> DataFrame:
     """Broker dimension: one current row per employee with job code 314."""
-    f = Feeds(spark, root)
-    first_day = calendar_span(f).select("lo").scalar()
-    return build_dim_broker(f.hr_employees, first_day)
+    return build_dim_broker(Feeds(spark, root).hr_employees, F.lit(CALENDAR_FIRST).cast("date"))
 
 
 # ------------------------------------------------------------- companies
@@ -557,7 +555,6 @@ def build_dim_account(actions: DataFrame, hr: DataFrame, dim_cust: DataFrame,
 def dim_account(spark: SparkSession, root: str) -> DataFrame:
     """Account dimension linked to broker and customer versions."""
     f = Feeds(spark, root)
-    first_day = calendar_span(f).select("lo").scalar()
     return build_dim_account(f.customer_actions, f.hr_employees,
                              build_dim_customer(f.customer_actions, f.tax_rates, f.prospects),
-                             first_day)
+                             F.lit(CALENDAR_FIRST).cast("date"))
