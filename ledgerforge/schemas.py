@@ -112,3 +112,56 @@ WAREHOUSE_NUMERIC_PRECISION = {
     "factmarkethistory": {"volume": (12, 0), "closeprice": (8, 2)},
     "factcashbalances": {"cash": (15, 2)},
 }
+
+# Staging tables that delimited feed files fill.
+# table -> columns and types, in file order.
+DELIMITED_STAGING = {
+    "customer": "actiontype string, actionts timestamp_ntz, c_id bigint, c_tax_id string, c_gndr string, "
+                "c_tier string, c_dob date, c_l_name string, c_f_name string, c_m_name string, "
+                "c_adline1 string, c_adline2 string, c_zipcode string, c_city string, c_state_prov string, "
+                "c_ctry string, c_prim_email string, c_alt_email string, "
+                "c_phone_1_ctry_code string, c_phone_1_area_code string, c_phone_1_local string, "
+                "c_phone_1_ext string, c_phone_2_ctry_code string, c_phone_2_area_code string, "
+                "c_phone_2_local string, c_phone_2_ext string, c_phone_3_ctry_code string, "
+                "c_phone_3_area_code string, c_phone_3_local string, c_phone_3_ext string, "
+                "c_lcl_tx_id string, c_nat_tx_id string, ca_id bigint, ca_tax_st string, ca_b_id bigint, "
+                "ca_name string",
+    "hr": "employeeid bigint, managerid bigint, employeefirstname string, employeelastname string, "
+          "employeemi string, employeejobcode bigint, employeebranch string, employeeoffice string, "
+          "employeephone string",
+    "prospect": "agencyid string, lastname string, firstname string, middleinitial string, gender string, "
+                "addressline1 string, addressline2 string, postalcode string, city string, state string, "
+                "country string, phone string, income bigint, numbercars bigint, numberchildren bigint, "
+                "maritalstatus string, age bigint, creditrating bigint, ownorrentflag string, "
+                "employer string, numbercreditcards bigint, networth bigint",
+    "daily_market": "dm_date date, dm_s_symb string, dm_close decimal(8,2), dm_high decimal(8,2), "
+                    "dm_low decimal(8,2), dm_vol decimal(12,0)",
+    "trade": "t_id bigint, t_dts timestamp_ntz, t_st_id string, t_tt_id string, t_is_cash boolean, "
+             "t_s_symb string, t_qty int, t_bid_price decimal(8,2), t_ca_id bigint, t_exec_name string, "
+             "t_trade_price decimal(8,2), t_chrg decimal(10,2), t_comm decimal(10,2), t_tax decimal(10,2)",
+    "trade_history": "th_t_id bigint, th_dts timestamp_ntz, th_st_id string",
+    "holding_history": "hh_h_t_id bigint, hh_t_id bigint, hh_before_qty int, hh_after_qty int",
+    "cash_transaction": "ct_ca_id bigint, ct_dts timestamp_ntz, ct_amt decimal(10,2), ct_name string",
+    "watch_history": "w_c_id bigint, w_s_symb string, w_dts timestamp_ntz, w_action string",
+    "tax_rate": "tx_id string, tx_name string, tx_rate decimal(6,5)",
+    "industry": "in_id string, in_name string, in_sc_id string",
+}
+
+# Staging tables that no feed fills; they are created empty.
+EMPTY_STAGING = {
+    "account": "cdc_flag string, cdc_dsn bigint, ca_id bigint, ca_b_id bigint, ca_c_id bigint, "
+               "ca_name string, ca_tax_st bigint, ca_st_id string",
+    "date": "sk_dateid bigint, datevalue string, datedesc string, calendaryearid int, "
+            "calendaryeardesc string, calendarqtrid int, calendarqtrdesc string, calendarmonthid int, "
+            "calendarmonthdesc string, calendarweekid int, calendarweekdesc string, dayofweeknum int, "
+            "dayofweekdesc string, fiscalyearid int, fiscalyeardesc string, fiscalqtrid int, "
+            "fiscalqtrdesc string, holidayflag boolean",
+    "time": "sk_timeid bigint, timevalue string, hourid int, hourdesc string, minuteid int, "
+            "minutedesc string, secondid int, seconddesc string, markethoursflag string, "
+            "officehoursflag string",
+    "status_type": "st_id string, st_name string",
+    "trade_type": "tt_id string, tt_name string, tt_is_sell int, tt_is_mrkt int",
+    "batch_date": "batchdate date",
+    "audit_data": "dataset string, batchid int, date date, attribute string, value bigint, "
+                  "dvalue decimal(15,5)",
+}
