@@ -76,8 +76,8 @@ def staged_feeds(f: Feeds) -> dict[str, DataFrame]:
         out[name] = df.withColumn("rejected", F.coalesce(bad, F.lit(True)))
     rec = f.finwire_records
     known = record_type(F.col("line")).isin("CMP", "SEC", "FIN")
-    out["finwire_cmp"] = split_cmp(rec).withColumn("rejected", F.lit(False))
-    out["finwire_sec"] = split_sec(rec).withColumn("rejected", F.lit(False))
+    out["finwire_cmp"] = split_cmp(rec).withColumn("rejected", F.expr("pts is null or cik is null"))
+    out["finwire_sec"] = split_sec(rec).withColumn("rejected", F.expr("pts is null or symbol is null"))
     fin, fin_bad = split_fin(rec)
     out["finwire_fin"] = fin.withColumn("rejected", F.lit(False))
     out["finwire_fin_quarantine"] = fin_bad.withColumn("rejected", F.lit(True))
@@ -141,8 +141,7 @@ def warehouse_builders(f: Feeds, as_of: str = DEFAULT_AS_OF) -> dict[str, Callab
         "dimcustomer": lambda: wh.build_dim_customer(f.customer_actions, f.tax_rates,
                                                      f.prospects),
         "dimaccount": lambda: wh.build_dim_account(
-            f.customer_actions, f.hr_employees,
-            wh.build_dim_customer(f.customer_actions, f.tax_rates, f.prospects), first_day()),
+            f.customer_actions, f.hr_employees, wh.build_customer_keys(f.customer_actions), first_day()),
         "dimtrade": dim_trade,
         "factcashbalances": lambda: wh.build_fact_cash_balances(f.cash_transactions,
                                                                 f.customer_actions),

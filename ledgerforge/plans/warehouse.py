@@ -531,10 +531,19 @@ def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     return build_dim_customer(f.customer_actions, f.tax_rates, f.prospects)
 
 
+def build_customer_keys(actions: DataFrame) -> DataFrame:
+    """Key of each customer version as the customer dimension numbers them,
+    without the dimension's other columns."""
+    versions = cust.customer_history(flat_view(actions)).select(F.col("c_id").alias("customerid"), "effective_ts")
+    return assign_dense_keys(versions, ["customerid", "effective_ts"], "sk_customerid")
+
+
 def build_dim_account(actions: DataFrame, hr: DataFrame, dim_cust: DataFrame,
                       first_day) -> DataFrame:
     """Account dimension: account versions with dense keys, the broker's key
-    and the key of the customer version in force at each account version."""
+    and a key of the customer. A current account row follows its customer to
+    the customer's latest version; a past row keeps the version that was in
+    force when it began."""
     av = cust.build_account_versions(actions)
     keyed = assign_dense_keys(av, ["accountid", "effective_ts",
                                    F.when(F.col("status") == "ACTIVE", 0).otherwise(1)],
@@ -544,9 +553,11 @@ def build_dim_account(actions: DataFrame, hr: DataFrame, dim_cust: DataFrame,
     cv = dim_cust.select(F.col("customerid").alias("_c"), F.col("effective_ts").alias("_from"),
                          "sk_customerid")
     cv = cv.withColumn("_to", F.lead("_from").over(Window.partitionBy("_c").orderBy("_from")))
+    in_force = (F.col("_from") <= F.col("effective_ts")) & (F.col("_to").isNull()
+                                                            | (F.col("effective_ts") < F.col("_to")))
     j = (keyed.join(brokers, F.col("brokerid") == F.col("_b"), "left")
-         .join(cv, (F.col("customerid") == F.col("_c")) & (F.col("_from") <= F.col("effective_ts"))
-               & (F.col("_to").isNull() | (F.col("effective_ts") < F.col("_to"))), "left"))
+         .join(cv, (F.col("customerid") == F.col("_c"))
+               & F.when(F.col("iscurrent"), F.col("_to").isNull()).otherwise(in_force), "left"))
     return j.select("sk_accountid", "accountid", "effective_ts", "sk_brokerid", "brokerid",
                     "sk_customerid", "customerid", "status", "accountdesc", "taxstatus",
                     "iscurrent", F.lit(1).alias("batchid"), "effectivedate", "enddate")
@@ -555,6 +566,5 @@ def build_dim_account(actions: DataFrame, hr: DataFrame, dim_cust: DataFrame,
 def dim_account(spark: SparkSession, root: str) -> DataFrame:
     """Account dimension linked to broker and customer versions."""
     f = Feeds(spark, root)
-    return build_dim_account(f.customer_actions, f.hr_employees,
-                             build_dim_customer(f.customer_actions, f.tax_rates, f.prospects),
+    return build_dim_account(f.customer_actions, f.hr_employees, build_customer_keys(f.customer_actions),
                              F.lit(CALENDAR_FIRST).cast("date"))
