@@ -32,6 +32,11 @@ from ledgerforge.llm.words import slices
 #: How the byte-level tokenizers split a text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+_SPACES = [c.encode() for c in regex.findall(r"\s", "".join(map(chr, range(0xD800))))]
+#: White space that may end within a character. Only in words of white space does a space follow anything.
+_WHITE = regex.compile(b"(?:%b)*(?:%b)?" % (
+    b"|".join(map(regex.escape, _SPACES)),
+    b"|".join(sorted({regex.escape(c[:k]) for c in _SPACES for k in range(1, len(c))}, key=len, reverse=True))))
 #: Encoded words that a task remembers; common words cost one lookup.
 _REMEMBERED = 400_000
 
@@ -106,8 +111,9 @@ def _transposed(bits: np.ndarray, count: int) -> np.ndarray:
 def compile_merges(labels: list[bytes], merges: list[tuple[int, int, int]], specials: dict[str, int]) -> MergeAutomaton:
     """Build the automaton from (left, right, merged) token ids in order of their rank.
 
-    Words start with at most one space, so tokens that start with a space
-    and hold anything else are never second and get no column.
+    Words that hold more than white space have a space at their start only,
+    so tokens that start with a space and hold more than white space are
+    never second and get no column.
     """
     made = {merged for _, _, merged in merges}
     if len(made) != len(merges):
@@ -115,7 +121,7 @@ def compile_merges(labels: list[bytes], merges: list[tuple[int, int, int]], spec
     order = [i for i in range(len(labels)) if i not in made and i not in specials.values()]
     order += [merged for _, _, merged in merges]
     state = {token: k for k, token in enumerate(order)}
-    inner = [t for t in order if not labels[t].startswith(b" ") or not labels[t].strip(b" ")]
+    inner = [t for t in order if not labels[t].startswith(b" ") or _WHITE.fullmatch(labels[t])]
     column = [-1] * len(order)
     for k, token in enumerate(inner):
         column[state[token]] = k

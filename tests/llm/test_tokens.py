@@ -5,7 +5,8 @@ import os
 import struct
 
 import pytest
-from hypothesis import given, settings
+import regex
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -41,6 +42,15 @@ def test_tokens_equal_the_library(spark, library):
     assert merge_automaton.encode_tokens(docs.limit(0)).count() == 0
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text(st.sampled_from(" \u00a0\u2003\u3000\u1680\u2028\x85\n\tx."), max_size=30))
+@example(" \u00a0" * 3)
+def test_mixed_white_space_equals_the_library(library, text):
+    table = merge_automaton.load_automaton(merge_automaton.tokenizer_path(merge_automaton.TOKENIZER_FILE))
+    words = regex.findall(merge_automaton.WORD_PATTERN, text)
+    assert [i for w in words for i in table.encode_word(w.encode())] == library.encode(text).ids
+
+
 def test_small_merge_lists_give_the_merge_order():
     """Words over two letters, against merging pair by pair."""
     labels = [b"a", b"b", b"ab", b"aa", b"aba", b"aab", b"bb", b"aaaa", b" "]
