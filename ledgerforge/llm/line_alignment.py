@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.llm.storage import stored
-from ledgerforge.llm.words import LINES, hash_words, slices
+from ledgerforge.llm.words import LINES, hash_words, mix, slices
 
 #: Characters that a common block must hold to go; short lines alone are no copies.
 BLOCK_CHARS = 80
+_STEP = 0xD1342543DE82EF95
 _LINES = "doc_id bigint, print bigint, lines array<bigint>, chars array<int>"
 
 
@@ -63,16 +64,49 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def shortest_runs(lines: np.ndarray, chars: np.ndarray, starts: np.ndarray,
+                  least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first line and end of the shortest runs with ``least`` characters from and up to each line.
+
+    ``starts`` parts the lines into texts; no run spans two. Any longer run
+    of lines is covered by the shortest ones within it.
+    """
+    n, least = len(lines), max(least, 1)
+    at, sizes = np.arange(n), np.diff(starts)
+    total = np.concatenate([[0], np.cumsum(chars, dtype=np.int64)])
+    ends = np.searchsorted(total, total[:-1] + least)
+    firsts = np.searchsorted(total, total[1:] - least, side="right") - 1
+    ahead, back = ends <= np.repeat(starts[1:], sizes), firsts >= np.repeat(starts[:-1], sizes)
+    first, end = np.divmod(np.unique(np.concatenate([at[ahead] * (n + 1) + ends[ahead],
+                                                     firsts[back] * (n + 1) + at[back] + 1])), n + 1)
+    power, inverse = (np.cumprod(np.full(n, x, np.uint64)) for x in (_STEP, pow(_STEP, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines * power)])
+    return mix((sums[end] - sums[first]) * inverse[first]), first, end
+
+
 def common_blocks(a: list, b: list, chars: list[int], least: int) -> list[int]:
-    """Lines of b in blocks of aligned neighbours that hold ``least`` characters or more."""
-    out, block = [], []
+    """Lines of b in blocks of neighbours that a has too and that hold ``least`` characters or more.
+
+    The alignment takes each line once and in order. Further copies, moved
+    blocks and blocks without a unique line are found by their shortest runs.
+    """
+    gone, block = np.zeros(len(b), bool), []
     for i, j in [*align(a, b), (-9, -9)]:
         if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
             if sum(chars[k] for _, k in block) >= least:
-                out += [k for _, k in block]
+                gone[[k for _, k in block]] = True
             block = []
         block.append((i, j))
-    return out
+    if not gone.all():
+        size = dict(zip(b, chars))
+        (held, _, _), (runs, first, end) = (
+            shortest_runs(np.array(x, np.int64).view(np.uint64), np.array([size.get(y, least) for y in x], np.int64),
+                          np.array([0, len(x)]), least) for x in (a, b))
+        shared, edges = np.isin(runs, held), np.zeros(len(b) + 1, np.int64)
+        np.add.at(edges, first[shared], 1)
+        np.add.at(edges, end[shared], -1)
+        gone |= np.cumsum(edges)[:-1] > 0
+    return np.flatnonzero(gone).tolist()
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """Patience alignment, and the deletion of shared blocks against a scan of all pairs."""
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -9,6 +10,20 @@ from ledgerforge.llm.line_alignment import align, common_blocks
 BLOCK = ["The first line of a passage that several documents hold.", "A second line.", "And a third one, longer."]
 
 
+def shared_lines(a, b, least):
+    """Lines of b in common runs with enough text, by comparing each line with each."""
+    gone, sizes = set(), np.cumsum([0, *map(len, b)])
+    names = {x: k for k, x in enumerate({*a, *b})}
+    of_b, before = np.array([names[x] for x in b]), np.zeros(len(b) + 1, int)
+    for x in [*a, None]:
+        now = np.append(0, np.where(of_b == names.get(x, -1), before[:-1] + 1, 0))
+        for end in np.flatnonzero((before > 0) & (np.append(now[1:], 0) == 0)):
+            if sizes[end] - sizes[end - before[end]] >= least:
+                gone |= set(range(end - before[end], end))
+        before = now
+    return gone
+
+
 def expected(docs, least=80):
     split = [[x for x in (t or "").split("\n") if x] for _, t in docs]
     out = []
@@ -41,6 +56,19 @@ def test_moved_line_does_not_break_the_anchors():
     assert align(list("abcdef"), list("eabcdf")) == [(0, 1), (1, 2), (2, 3), (3, 4), (5, 5)]
 
 
+@given(st.lists(st.sampled_from("abcd"), max_size=12), st.lists(st.sampled_from("abcd"), max_size=12),
+       st.integers(1, 9))
+def test_all_common_blocks_of_two_texts_are_found(a, b, least):
+    a, b = ([x * (ord(x) - 96) for x in lines] for lines in (a, b))
+    ids = [[ord(x[0]) ** 9 for x in lines] for lines in (a, b)]
+    assert common_blocks(*ids, [*map(len, b)], least) == sorted(shared_lines(a, b, least))
+
+
+def test_a_passage_goes_each_time_it_is_repeated():
+    a, b = [9, 1, 2, 3, 8], [5, 1, 2, 3, 6, 1, 2, 3, 7]
+    assert common_blocks(a, b, [30] * 9, 80) == [1, 2, 3, 5, 6, 7]
+
+
 DOCS = [(3, "\n".join(["Own start.", *BLOCK, "Own end."])), (7, "\n".join(["Other.", "", *BLOCK])), (5, None), (6, ""),
         (9, "\n".join(BLOCK)), (None, "\n".join(BLOCK)), (8, BLOCK[1]), (4, "\n".join([*BLOCK[:2], "x", BLOCK[2]])),
         (9, "\n\n".join(["New.", *BLOCK])), (10, "\n".join(["line"] * 4000)), (11, "\n".join(["line"] * 3999))]
