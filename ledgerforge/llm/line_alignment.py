@@ -1,11 +1,12 @@
 """Line dedup by aligning documents that share lines.
 
-Each shared line points from every document that has it to the first one,
-so a line in n documents gives n - 1 pairs. A pair is aligned like a
-patience diff: lines that are unique in both documents anchor the alignment,
+Each shortest run of lines that holds enough text points from every document
+that has it to the first one, so a run in n documents gives n - 1 pairs at
+most, and each common block leads to documents that hold all of its lines.
+A pair is aligned like a patience diff: lines that are unique in both documents anchor the alignment,
 in the longest order that both keep, and equal lines grow the anchors into
 blocks. A common block that holds enough text is deleted from the later
-document. The first document with a line always keeps it.
+document. The first document with a block always keeps it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from ledgerforge.llm.words import LINES, hash_words, mix, slices
 #: Characters that a common block must hold to go; short lines alone are no copies.
 BLOCK_CHARS = 80
 _STEP = 0xD1342543DE82EF95
-_LINES = "doc_id bigint, print bigint, lines array<bigint>, chars array<int>"
+_LINES = "doc_id bigint, print bigint, lines array<bigint>, chars array<int>, runs array<bigint>"
 
 
 def _anchors(a: list, b: list) -> list[tuple[int, int]]:
@@ -109,15 +110,21 @@ def common_blocks(a: list, b: list, chars: list[int], least: int) -> list[int]:
     return np.flatnonzero(gone).tolist()
 
 
-def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
-        lines = hash_words(part.column("text"), LINES)
-        chars = [len(x) for t in part.column("text").to_pylist() for x in (t or "").split("\n") if x]
-        ends = pa.array(lines.starts.astype(np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), part.column("print"),
-             pa.ListArray.from_arrays(ends, pa.array(lines.hashes.view(np.int64))),
-             pa.ListArray.from_arrays(ends, pa.array(chars, pa.int32()))], names=["doc_id", "print", "lines", "chars"])
+def _line_rows(least: int):
+    def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            lines = hash_words(part.column("text"), LINES)
+            chars = np.array([len(x) for t in part.column("text").to_pylist() for x in (t or "").split("\n") if x],
+                             np.int32)
+            runs, first, _ = shortest_runs(lines.hashes, chars, lines.starts, least)
+            ends, run_ends = (pa.array(x.astype(np.int32)) for x in (lines.starts, np.searchsorted(first, lines.starts)))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("print"),
+                 pa.ListArray.from_arrays(ends, pa.array(lines.hashes.view(np.int64))),
+                 pa.ListArray.from_arrays(ends, pa.array(chars)),
+                 pa.ListArray.from_arrays(run_ends, pa.array(runs.view(np.int64)))],
+                names=["doc_id", "print", "lines", "chars", "runs"])
+    return line_rows
 
 
 def _aligned(least: int):
@@ -158,13 +165,13 @@ def _edited(docs: DataFrame, least: int) -> DataFrame:
     rest = F.struct(*others) if others else F.lit(0)
     keyed = docs.select(rest.alias("rest"), "doc_id", F.xxhash64("text").alias("print"), "text")
     lines = stored(keyed.filter("doc_id is not null and text is not null").select("doc_id", "print", "text")
-                   .mapInArrow(_line_rows, _LINES).dropDuplicates(["doc_id", "print"]), "lines")
-    each = lines.select("doc_id", "print", F.explode(F.array_distinct("lines")).alias("line"))
-    firsts = (each.groupBy("line").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-              .filter("source < last").select("line", "source"))
-    pairs = each.join(firsts, "line").filter("source < doc_id").select("doc_id", "print", "source").distinct()
+                   .mapInArrow(_line_rows(least), _LINES).dropDuplicates(["doc_id", "print"]), "lines")
+    each = lines.select("doc_id", "print", F.explode(F.array_distinct("runs")).alias("run"))
+    firsts = (each.groupBy("run").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
+              .filter("source < last").select("run", "source"))
+    pairs = each.join(firsts, "run").filter("source < doc_id").select("doc_id", "print", "source").distinct()
     sources = lines.select(F.col("doc_id").alias("source"), F.col("lines").alias("source_lines"))
-    gone = (pairs.join(lines, ["doc_id", "print"]).join(sources, "source")
+    gone = (pairs.join(lines.drop("runs"), ["doc_id", "print"]).join(sources, "source")
             .select("doc_id", "print", "source_lines", "lines", "chars")
             .mapInArrow(_aligned(least), "doc_id bigint, print bigint, gone array<int>").filter("size(gone) > 0")
             .groupBy("doc_id", "print").agg(F.collect_set("gone").alias("gone")))

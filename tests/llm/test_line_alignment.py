@@ -26,15 +26,12 @@ def shared_lines(a, b, least):
 
 def expected(docs, least=80):
     split = [[x for x in (t or "").split("\n") if x] for _, t in docs]
-    out = []
-    for (doc, text), b in zip(docs, split):
+    known, out = [set(x) for x in split], []
+    for (doc, text), b, lines in zip(docs, split, known):
         gone = set()
-        for line in set(b) if doc is not None else ():
-            source = min(d for (d, _), a in zip(docs, split) if d is not None and line in a)
-            if source < doc:
-                for (d, _), a in zip(docs, split):
-                    if d == source:
-                        gone |= set(common_blocks(a, b, list(map(len, b)), least))
+        for (d, _), a, others in zip(docs, split, known):
+            if None not in (d, doc) and d < doc and not lines.isdisjoint(others):
+                gone |= shared_lines(a, b, least)
         full, kept = -1, []
         for x in (text or "").split("\n"):
             full += bool(x)
@@ -86,6 +83,13 @@ def test_later_documents_lose_shared_blocks(spark):
     assert line_alignment.drop_common_blocks(docs.limit(0)).count() == 0
 
 
+def test_block_goes_though_its_lines_are_scattered_in_earlier_documents(spark):
+    docs = [(1, BLOCK[0]), (2, "x\n" + BLOCK[1]), (3, BLOCK[2]), (4, "\n".join(BLOCK)), (5, "\n".join(["y", *BLOCK]))]
+    got = line_alignment.remove_common_blocks(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, got)) == expected(docs)
+    assert (5, "y", 4, 3) in map(tuple, got)
+
+
 def test_documents(spark, small):
     docs = [tuple(r) for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()]
     got = sorted(map(tuple, line_alignment.shared_line_blocks(spark, small).collect()), key=repr)
