@@ -194,9 +194,9 @@ def remove_common_blocks(docs: DataFrame, least: int = BLOCK_CHARS) -> DataFrame
 def drop_common_blocks(docs: DataFrame, least: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with all its columns and without shared blocks; ``n_chars`` follows the text.
 
-    Documents of which nothing is left were copies and go.
+    Documents of which only white space is left were copies and go.
     """
-    edited = _edited(docs, least).filter("n_removed = 0 or trim(text) != ''")
+    edited = _edited(docs, least).filter((F.col("n_removed") == 0) | F.col("text").rlike(r"(?U)\S"))
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest.n_chars")) \
         if "n_chars" in docs.columns else None
     return edited.select(*[

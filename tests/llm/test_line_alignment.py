@@ -90,6 +90,12 @@ def test_block_goes_though_its_lines_are_scattered_in_earlier_documents(spark):
     assert (5, "y", 4, 3) in map(tuple, got)
 
 
+def test_copies_with_blank_lines_go_whole(spark):
+    docs = [(1, "\n\n".join(BLOCK)), (2, "\n\n".join(BLOCK)), (3, "\n\n\u00a0\n".join(BLOCK)), (4, "\n\n")]
+    left = line_alignment.drop_common_blocks(spark.createDataFrame(docs, "doc_id bigint, text string"), 10)
+    assert sorted(r.doc_id for r in left.collect()) == [1, 4]
+
+
 def test_documents(spark, small):
     docs = [tuple(r) for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()]
     got = sorted(map(tuple, line_alignment.shared_line_blocks(spark, small).collect()), key=repr)
