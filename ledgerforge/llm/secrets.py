@@ -4,7 +4,8 @@ Known forms are assignments to password-like names, cloud access keys and
 long hexadecimal runs. What no form describes is found by token efficiency:
 a vocabulary learned from text spends few tokens on words and many on random
 characters, so a long unbroken string with few characters per token is
-likely a key. Strings of digest length, UUIDs and plain numbers are known
+likely a key. Words of a path raise the characters per token, so the parts
+between separators are tested as well as the whole. Strings of digest length, UUIDs and plain numbers are known
 identifiers and are left out of that test.
 """
 
@@ -31,6 +32,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 UNBROKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Parts of an unbroken string: the steps of a path, then what signs part in those.
+PARTS = (re.compile(r"[^/=]{16,}={0,2}"), re.compile(r"[^+_=-]{16,}={0,2}"))
 #: MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 digests, UUIDs, and numbers.
 IDENTIFIER = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|"
                         r"[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_/+-]+)")
@@ -44,11 +47,16 @@ def find_spans(text: str, tokens_in) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         spans += [(*m.span(), 1) for m in ACCESS.finditer(text)]
     spans += [(*m.span(), 2) for m in HEX.finditer(text)]
-    for m in UNBROKEN.finditer(text):
-        a, b = m.span()
-        if (not any(x < b and a < y for x, y, _ in spans) and not IDENTIFIER.fullmatch(m[0])
-                and b - a < MAX_CHARS_PER_TOKEN * tokens_in(m[0])):
+    known = tuple(spans)
+    runs = [(*m.span(), 0) for m in UNBROKEN.finditer(text)]
+    while runs:
+        a, b, depth = runs.pop()
+        if IDENTIFIER.fullmatch(text, a, b):
+            continue
+        if not any(x < b and a < y for x, y, _ in known) and b - a < MAX_CHARS_PER_TOKEN * tokens_in(text[a:b]):
             spans.append((a, b, 3))
+        elif depth < len(PARTS):
+            runs += [(*m.span(), depth + 1) for m in PARTS[depth].finditer(text, a, b)]
     return [(a, b, KINDS[k]) for a, b, k in sorted(spans, key=lambda s: (s[0], s[2]))]
 
 

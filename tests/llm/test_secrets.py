@@ -1,7 +1,9 @@
 """Secret spans against the plain expressions. All credentials here are made up for the test."""
 
 import hashlib
+import random
 import re
+import string
 
 from ledgerforge.llm import secrets
 
@@ -32,6 +34,16 @@ def test_known_forms_and_random_strings(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_random_keys_behind_words_of_a_path(spark):
+    draw, path = random.Random(5), "see /download/files/archive/"
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=n)) for n in (20, 24) for _ in range(500)]
+    keys += [k[:9] + "_" + k[9:] for k in keys[:100]]
+    docs = spark.createDataFrame([(i, f"{path}{k}/info") for i, k in enumerate(keys)], "doc_id bigint, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in secrets.find_secrets(docs).collect()}
+    missed = [k for i, k in enumerate(keys) if not any(a < len(path) + len(k) and len(path) < b for a, b in found[i])]
+    assert not missed
+
+
 def test_documents(spark, medium):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{medium}/documents.parquet").collect()}
     seen = 0
