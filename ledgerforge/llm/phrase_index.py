@@ -111,7 +111,7 @@ def phrase_blocks(spark: SparkSession, items: DataFrame, phrase_words: int = PHR
                   block_words: int = BLOCK_WORDS) -> list[Broadcast]:
     """The items' phrases in blocks of about ``block_words``, each sent to the executors."""
     parts = stored(items.filter("item_id is not null").select("item_id", "text")
-                   .mapInArrow(_item_parts(phrase_words), "item_id bigint, words array<bigint>"),
+                   .mapInArrow(_item_parts(phrase_words), "item_id bigint, words array<bigint>").distinct(),
                    "test-phrases")
     total = parts.agg(F.sum(F.size("words"))).first()[0] or 0
     count = -(-total // block_words)

@@ -75,3 +75,9 @@ def test_documents_match_a_scan(spark, small):
     assert sorted([(r.doc_id, r.n_words, r.n_hit, sorted(r.item_ids)) for r in got], key=repr) \
         == expected(docs.collect(), items.collect())
     assert any(r.contaminated for r in got)
+
+
+def test_repeated_items_are_collected_once(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "_phrases", lambda rows, size: len(rows))
+    items = spark.createDataFrame([(1, "one two three four")] * 50, "item_id bigint, text string")
+    assert [b.value for b in phrase_index.phrase_blocks(spark, items, 2, block_words=4)] == [1]
