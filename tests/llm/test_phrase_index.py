@@ -58,6 +58,16 @@ def test_blocks_of_items_add_up(spark, monkeypatch):
         == expected(DOCS, ITEMS)
 
 
+def test_passage_that_many_items_and_documents_share(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "CHUNK", 1000)
+    docs = [(i, f"w{i} {LINE} aa bb x{i % 7}") for i in range(3000)] + [(i, f"own words {i}") for i in range(3000, 4000)]
+    items = [(i, f"{LINE} i{i % 50}") for i in range(400)] + [(1000, "aa bb")]
+    got = phrase_index.find_contamination(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                          spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted([(r.doc_id, r.n_words, r.n_hit, r.item_ids) for r in got.collect()], key=repr) \
+        == expected(docs, items)
+
+
 def test_empty_tables_and_extra_columns(spark):
     docs = spark.createDataFrame([(1, LINE, 5)], "doc_id bigint, text string, n_hit int")
     none = spark.createDataFrame([], "item_id bigint, text string")
