@@ -51,3 +51,25 @@ def assign_dense_keys(df: DataFrame, order: list, key: str, start: int = 1) -> D
         *[F.col(c) for c in df.columns],
         (F.col("_lf_off") + F.col("_lf_mid").bitwiseAND(F.lit(_MASK)) + F.lit(start))
         .cast("bigint").alias(key))
+
+
+def keep_keys(df: DataFrame, stored: DataFrame, natural: list[str], order: list[str], key: str) -> DataFrame:
+    """Give rows the keys that ``stored`` has for their natural key, and new rows the next free ones.
+
+    Rows that share a natural key are told apart by their place: in ``order``
+    here, by key in ``stored``. New rows are numbered in ``order``.
+    """
+    def numbered(rows: DataFrame, by: list[str]) -> DataFrame:
+        return rows.withColumn("_lf_nth", F.row_number().over(Window.partitionBy(*natural).orderBy(*by)))
+
+    named = numbered(stored.select(*natural, key), [key]).select(
+        *[F.col(c).alias(f"_lf_{c}") for c in natural], F.col("_lf_nth").alias("_lf_stored_nth"), key)
+    rows = numbered(df, order)
+    same = F.col("_lf_nth") == F.col("_lf_stored_nth")
+    for c in natural:
+        same &= F.col(c).eqNullSafe(F.col(f"_lf_{c}"))
+    joined = rows.join(named, same, "left").select(*df.columns, key)
+    last = stored.agg(F.max(key)).first()[0] or 0
+    fresh = assign_dense_keys(joined.filter(F.col(key).isNull()).drop(key),
+                              [F.col(c).asc_nulls_first() for c in order], key, start=last + 1)
+    return joined.filter(F.col(key).isNotNull()).unionByName(fresh)

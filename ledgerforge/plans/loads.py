@@ -1,31 +1,29 @@
 """Staging, schema creation and the end-to-end historical load.
 
-The historical load writes every warehouse table as a whole snapshot and
-publishes it only after the write has committed: the data goes to
-``<out>/<table>/attempt=<id>`` and a one-row marker in ``<out>/_published``
-names that folder. Readers resolve a table through its marker, so they
-never see a partial write; a restarted load skips published tables and
-rebuilds the rest from the same inputs and the run parameters saved by the
-first attempt, so it ends with exactly the tables of one uninterrupted run.
-Later loads read the published upstream tables, which also fixes the
-surrogate keys they look up.
+The historical load stages the feeds, then builds every warehouse table from
+what it staged and publishes each one only after its write has committed
+(see :mod:`ledgerforge.plans.store`). A restarted load skips what is
+published and builds the rest from the same staged feeds and the run
+parameters saved by the first attempt, so it ends with exactly the tables of
+one uninterrupted run. Later tables read the published upstream tables,
+which also fixes the surrogate keys they look up.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.plans import audit, warehouse as wh
+from ledgerforge.plans import audit, store, warehouse as wh
 from ledgerforge.plans.common import status_types, trade_types
+from ledgerforge.plans.deliveries import STAGING, StagedFeeds, stage_delivery
+from ledgerforge.plans.store import read_table
 from ledgerforge.schemas import DEFAULT_AS_OF, FEEDS, WAREHOUSE_TEXT_WIDTHS
 from ledgerforge.session import work_path
 from ledgerforge.sources.actions import flat_view
 from ledgerforge.sources.feeds import Feeds
-from ledgerforge.sources.files import read_if_exists
 from ledgerforge.sources.finwire import record_type, split_cmp, split_fin, split_sec
 
 # ----------------------------------------------------------------- staging
@@ -128,7 +126,7 @@ def warehouse_builders(f: Feeds, as_of: str = DEFAULT_AS_OF) -> dict[str, Callab
 
     return {
         "dimdate": lambda: wh.build_dim_date(wh.calendar_span(f)),
-        "dimtime": lambda: wh.build_dim_time(spark, f.trade_history),
+        "dimtime": lambda: wh.build_dim_time(spark),
         "statustype": lambda: status_types(spark),
         "tradetype": lambda: trade_types(spark),
         "taxrate": lambda: wh.build_tax_rates(f.tax_rates),
@@ -141,7 +139,8 @@ def warehouse_builders(f: Feeds, as_of: str = DEFAULT_AS_OF) -> dict[str, Callab
         "dimcustomer": lambda: wh.build_dim_customer(f.customer_actions, f.tax_rates,
                                                      f.prospects),
         "dimaccount": lambda: wh.build_dim_account(
-            f.customer_actions, f.hr_employees, wh.build_customer_keys(f.customer_actions), first_day()),
+            f.customer_actions, wh.build_dim_broker(f.hr_employees, first_day()),
+            wh.build_customer_keys(f.customer_actions)),
         "dimtrade": dim_trade,
         "factcashbalances": lambda: wh.build_fact_cash_balances(f.cash_transactions,
                                                                 f.customer_actions),
@@ -154,17 +153,6 @@ def warehouse_builders(f: Feeds, as_of: str = DEFAULT_AS_OF) -> dict[str, Callab
     }
 
 
-# Large tables are sorted within each output file on their lookup keys, so
-# Parquet min/max statistics let readers skip row groups (the role an index
-# plays in a database). The sort is local to each task: no extra shuffle.
-CLUSTER_KEYS = {
-    "dimtrade": ["tradeid"],
-    "factholdings": ["tradeid"],
-    "factcashbalances": ["accountid", "sk_dateid"],
-    "factmarkethistory": ["symbol", "sk_dateid"],
-    "factwatches": ["customerid"],
-}
-
 WAREHOUSE_TABLES = ["dimdate", "dimtime", "statustype", "tradetype", "taxrate", "industry",
                     "dimbroker", "dimcompany", "dimsecurity", "financial", "prospect",
                     "dimcustomer", "dimaccount", "dimtrade", "factcashbalances",
@@ -220,34 +208,12 @@ def warehouse_schema_create(spark: SparkSession, root: str, out_dir: str | None
 
 # --------------------------------------------------------- historical load
 
-def _marker(out_dir: str, table: str) -> str:
-    return f"{out_dir}/_published/{table}"
-
-
-def published_path(spark: SparkSession, out_dir: str, table: str) -> str | None:
-    row = read_if_exists(spark, _marker(out_dir, table), "table string, path string").first()
-    return row["path"] if row else None
-
-
-def read_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """Read a published warehouse table."""
-    path = published_path(spark, out_dir, table)
-    if path is None:
-        raise FileNotFoundError(f"table {table} is not published in {out_dir}")
-    return spark.read.parquet(path)
-
-
 def _run_params(spark: SparkSession, out_dir: str, as_of: str, batch_id: int) -> dict:
     """Parameters of the run, fixed by its first attempt."""
-    path = f"{out_dir}/_run"
-    row = read_if_exists(spark, path, "as_of string, batch_id int, run_ts timestamp_ntz").first()
-    if row is not None:
-        return row.asDict()
-    ts = spark.range(1).select(F.current_timestamp().cast("timestamp_ntz")).first()[0]
-    spark.createDataFrame([(as_of, batch_id, ts)], "as_of string, batch_id int, "
-                                                   "run_ts timestamp_ntz").write.mode(
-        "errorifexists").parquet(path)
-    return spark.read.parquet(path).first().asDict()
+    spark.range(1).select(F.lit(as_of).alias("as_of"), F.lit(batch_id).alias("batch_id"),
+                          F.current_timestamp().cast("timestamp_ntz").alias("run_ts")
+                          ).write.mode("ignore").parquet(f"{out_dir}/_run")
+    return spark.read.parquet(f"{out_dir}/_run").first().asDict()
 
 
 def append_messages(messages: DataFrame, log_dir: str, run_id: str) -> None:
@@ -271,11 +237,17 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
     ``on_published`` is called with each table name after it is published.
     The run's audit messages are also appended to the long-lived
     ``message_log``, by default the folder ``message_log`` in ``out_dir``.
-    Returns one row per table with its row count.
+    Returns one row per table with its row count, taken while writing.
     """
     out_dir = out_dir or work_path(spark, "warehouse")
     params = _run_params(spark, out_dir, as_of, batch_id)
-    f = Feeds(spark, root)
+    batch = params["batch_id"]
+    store.create(spark, out_dir)
+    tables = store.listed(spark, out_dir)[1]
+    if not any(name.startswith(STAGING) for name in tables):
+        store.publish(spark, out_dir, batch, "staging", stage_delivery(Feeds(spark, root), out_dir, batch))
+        tables = store.listed(spark, out_dir)[1]
+    f = StagedFeeds(spark, tables, [batch])
     run_ts = F.lit(params["run_ts"]).cast("timestamp_ntz")
     builders = warehouse_builders(f, params["as_of"])
 
@@ -286,12 +258,13 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
     builders["dimsecurity"] = lambda: wh.build_dim_security(f.finwire_records,
                                                             upstream("dimcompany"))
     builders["financial"] = lambda: wh.build_financial(f.finwire_records, upstream("dimcompany"))
+
     def first_day():
         return upstream("dimdate").agg(F.min("datevalue")).scalar()
 
     builders["dimbroker"] = lambda: wh.build_dim_broker(f.hr_employees, first_day())
-    builders["dimaccount"] = lambda: wh.build_dim_account(
-        f.customer_actions, f.hr_employees, upstream("dimcustomer"), first_day())
+    builders["dimaccount"] = lambda: wh.build_dim_account(f.customer_actions, upstream("dimbroker"),
+                                                          upstream("dimcustomer"))
     builders["factholdings"] = lambda: wh.build_fact_holdings(f.holding_history,
                                                               upstream("dimtrade"))
     # the customer dimension holds exactly the customer versions (with the
@@ -303,31 +276,19 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
         trades_dim=upstream("dimtrade"), dim_sec=upstream("dimsecurity"),
         prospect_df=upstream("prospect"), holdings=upstream("factholdings"))
     for table in WAREHOUSE_TABLES:
-        if published_path(spark, out_dir, table) is not None:
+        if table in tables:
             continue
-        target = f"{out_dir}/{table}/attempt={uuid.uuid4().hex}"
         df = builders[table]()
         if "batchid" in df.columns and table != "factcashbalances":
-            df = df.withColumn("batchid", F.lit(params["batch_id"]).cast("int"))
-        if table in CLUSTER_KEYS:
-            df = df.sortWithinPartitions(*CLUSTER_KEYS[table])
-        df.write.mode("errorifexists").parquet(target)
-        spark.createDataFrame([(table, target)], "table string, path string").write.mode(
-            "overwrite").parquet(_marker(out_dir, table))
+            df = df.withColumn("batchid", F.lit(batch).cast("int"))
+        tables[table] = store.write_rows(df, out_dir, table)
+        store.publish(spark, out_dir, batch, table, tables[table])
         if on_published is not None:
             on_published(table)
     run_id = params["run_ts"].strftime("%Y%m%dT%H%M%S%f")
     append_messages(read_table(spark, out_dir, "dimessages"), message_log or f"{out_dir}/message_log", run_id)
-    return table_row_counts(spark, out_dir)
-
-
-def table_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    out = None
-    for table in WAREHOUSE_TABLES:
-        c = read_table(spark, out_dir, table).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        c = c.select(F.lit(table).alias("table_name"), "row_count")
-        out = c if out is None else out.unionByName(c)
-    return out
+    return spark.createDataFrame([(t, sum(p.row_count for p in tables[t])) for t in WAREHOUSE_TABLES],
+                                 "table_name string, row_count bigint")
 
 
 def historical_load_job(spark: SparkSession, root: str) -> DataFrame:

@@ -288,22 +288,52 @@ def eps4_ranges(records: DataFrame) -> DataFrame:
     """Per company, the sum of EPS over the four latest reported quarters,
     valid from each filing date until the next (exclusive).
 
-    For each distinct filing date of a company the quarters known by then
-    are ranked; a company files a bounded number of quarters, so this
-    self-join stays small per company.
+    Filings are folded in the order they became known; the fold keeps the
+    four latest quarters, so each filing is looked at once.
     """
-    q = counted_filings(records).select("companyid", "year", "quarter", "eps",
-                                        F.to_date("pts").alias("known_d"))
-    dates = q.select("companyid", F.col("known_d").alias("d")).distinct()
-    avail = dates.join(q, "companyid").filter(F.col("known_d") <= F.col("d"))
-    rk = Window.partitionBy("companyid", "d").orderBy(F.col("year").desc(),
-                                                      F.col("quarter").desc())
-    top = avail.withColumn("_rk", F.row_number().over(rk)).filter(F.col("_rk") <= 4)
-    sums = top.groupBy("companyid", "d").agg(
-        F.when(F.count(F.lit(1)) == 4, F.sum("eps")).cast("decimal(12,2)").alias("eps4"))
-    w = Window.partitionBy("companyid").orderBy("d")
-    return sums.select("companyid", "eps4", F.col("d").alias("from_d"),
-                       F.lead("d").over(w).alias("to_d"))
+    q = counted_filings(records).withColumn("known_d", F.to_date("pts"))
+    filings = q.groupBy("companyid", "known_d").agg(
+        F.collect_list(F.struct((-F.col("year")).alias("y"), (-F.col("quarter")).alias("q"), "eps")).alias("new"))
+    latest = filings.groupBy("companyid").agg(F.array_sort(F.collect_list(F.struct("known_d", "new"))).alias("days"))
+    kept = "array<struct<y:int,q:int,eps:decimal(10,2)>>"
+    start = F.struct(F.array().cast(kept).alias("top"), F.array().cast(
+        f"array<struct<from_d:date,top:{kept}>>").alias("seen"))
+
+    def add(done, day):
+        top = F.slice(F.array_sort(F.concat(done.top, day["new"])), 1, 4)
+        return F.struct(top.alias("top"), F.array_append(
+            done.seen, F.struct(day.known_d.alias("from_d"), top.alias("top"))).alias("seen"))
+
+    steps = latest.select("companyid", F.inline(F.aggregate("days", start, add, lambda done: done.seen)))
+    total = F.aggregate("top", F.lit(0).cast("decimal(12,2)"),
+                        lambda sum_, x: (sum_ + F.coalesce(x.eps, F.lit(0))).cast("decimal(12,2)"))
+    w = Window.partitionBy("companyid").orderBy("from_d")
+    return steps.select("companyid", F.when(F.size("top") == 4, total).alias("eps4"), "from_d",
+                        F.lead("from_d").over(w).alias("to_d"))
+
+
+def security_changes(records: DataFrame) -> DataFrame:
+    """What holds for a security from each day on which that changes: its
+    company, the dividend and the company's EPS over four quarters, as
+    ``held`` from ``from_d``. One row per symbol and day."""
+    sec = build_security_point_in_time(records)[0].filter("effectivedate < enddate").select(
+        "symbol", "companyid", F.col("effectivedate").alias("from_d"), F.col("enddate").alias("to_d"))
+    eps = eps4_ranges(records).select(F.col("companyid").alias("_co"), "eps4", F.col("from_d").alias("_from"),
+                                      F.coalesce("to_d", end_of_time()).alias("_to"))
+    inside = (F.col("companyid") == F.col("_co")) & (F.col("_from") < F.col("to_d")) & (F.col("from_d") < F.col("_to"))
+    companies = sec.select("symbol", "from_d", F.struct("companyid", F.lit(None).cast("decimal(12,2)").alias("eps4"))
+                           .alias("c")).unionByName(sec.join(eps, inside).select(
+                               "symbol", F.greatest("from_d", "_from").alias("from_d"), F.struct("companyid", "eps4")
+                               .alias("c")))
+    dividends = _dividend_ranges(records).filter("to_d is null or from_d < to_d").select(
+        "symbol", "from_d", F.struct("dividend").alias("d"))
+    # where a version starts inside an EPS range both give a row; a known EPS sorts above none
+    days = companies.unionByName(dividends, allowMissingColumns=True).groupBy("symbol", "from_d").agg(
+        F.max("c").alias("c"), F.max("d").alias("d"))
+    w = (Window.partitionBy("symbol").orderBy("from_d").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    now = days.select("symbol", "from_d", F.last("c", ignorenulls=True).over(w).alias("c"),
+                      F.last("d", ignorenulls=True).over(w).alias("d"))
+    return now.select("symbol", "from_d", F.struct("c.companyid", "c.eps4", "d.dividend").alias("held"))
 
 
 def build_trailing_pe(daily_market: DataFrame, records: DataFrame) -> DataFrame:

@@ -82,13 +82,8 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
     return build_dim_date(calendar_span(Feeds(spark, root)))
 
 
-def build_dim_time(spark: SparkSession, trade_history: DataFrame | None = None) -> DataFrame:
+def build_dim_time(spark: SparkSession) -> DataFrame:
     secs = spark.range(86400).select(F.col("id").cast("int").alias("s"))
-    if trade_history is not None:
-        seen = trade_history.select(
-            (F.hour("th_dts") * 3600 + F.minute("th_dts") * 60 + F.second("th_dts"))
-            .cast("int").alias("s"))
-        secs = secs.unionByName(seen).distinct()
     h, m, s = (F.col("s") / 3600).cast("int"), (F.col("s") % 3600 / 60).cast("int"), F.col("s") % 60
     tv = F.format_string("%02d:%02d:%02d", h, m, s)
     return secs.select(
@@ -102,7 +97,7 @@ def build_dim_time(spark: SparkSession, trade_history: DataFrame | None = None)
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
     """Time-of-day dimension, one row per second."""
-    return build_dim_time(spark, Feeds(spark, root).trade_history)
+    return build_dim_time(spark)
 
 
 # ------------------------------------------------------------- code lists
@@ -156,17 +151,27 @@ def industry_load(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------- brokers
 
-def build_dim_broker(hr: DataFrame, first_day) -> DataFrame:
-    brokers = hr.filter(F.col("employeejobcode") == BROKER_JOB_CODE).select(
+def broker_rows(hr: DataFrame) -> DataFrame:
+    """Brokers of the HR feed, before keys."""
+    return hr.filter(F.col("employeejobcode") == BROKER_JOB_CODE).select(
         F.col("employeeid").alias("brokerid"), "managerid",
         F.col("employeefirstname").alias("firstname"),
         F.col("employeelastname").alias("lastname"),
         F.col("employeemi").alias("middleinitial"), F.col("employeebranch").alias("branch"),
         F.col("employeeoffice").alias("office"), F.col("employeephone").alias("phone"))
+
+
+def build_dim_broker(hr: DataFrame, first_day) -> DataFrame:
+    brokers = broker_rows(hr)
     keyed = assign_dense_keys(brokers, [F.col(c).asc_nulls_first() for c in brokers.columns],
                               "sk_brokerid")
+    return with_broker_validity(keyed, first_day)
+
+
+def with_broker_validity(keyed: DataFrame, first_day) -> DataFrame:
+    """Brokers are valid from the calendar's first day on."""
     return keyed.select(
-        "sk_brokerid", *brokers.columns, F.lit(True).alias("iscurrent"),
+        "sk_brokerid", *[c for c in keyed.columns if c != "sk_brokerid"], F.lit(True).alias("iscurrent"),
         F.lit(1).alias("batchid"), first_day.alias("effectivedate"),
         end_of_time().alias("enddate"))
 
@@ -246,30 +251,38 @@ def _company_refs(dim_co: DataFrame, refs: DataFrame, ref_col: str, by_id: bool)
             .unionByName(name_side.withColumn("_how", F.lit("name"))))
 
 
-def build_dim_security(records: DataFrame, dim_co: DataFrame) -> DataFrame:
-    spark = records.sparkSession
-    sec = split_sec(records)
-    st = status_types(spark)
-    sec = sec.join(F.broadcast(st), F.col("status") == F.col("st_id"))
+SECURITY_ORDER = ["symbol", "pts", "companyid", "sk_companyid", "issue", "status", "name", "exchangeid",
+                  "sharesoutstanding", "firsttrade", "firsttradeonexchange", "dividend"]
+
+
+def security_rows(records: DataFrame, dim_co: DataFrame) -> DataFrame:
+    """Security rows before keys: each SEC record with every company row dated on or before it."""
+    sec = split_sec(records).join(F.broadcast(status_types(records.sparkSession)), F.col("status") == F.col("st_id"))
     pairs = _company_refs(dim_co, sec, "co_name_or_cik", True).filter(
         F.col("_co_eff") <= F.to_date("pts"))
-    base = pairs.select(
+    return pairs.select(
         "symbol", F.col("issue_type").alias("issue"), F.col("st_name").alias("status"), "name",
         F.col("ex_id").alias("exchangeid"), "sk_companyid", "companyid",
         F.col("sh_out").alias("sharesoutstanding"), F.col("first_trade_date").alias("firsttrade"),
         F.col("first_trade_exchg").alias("firsttradeonexchange"), "dividend", "pts")
-    order = ["symbol", "pts", "sk_companyid", "issue", "status", "name", "exchangeid",
-             "sharesoutstanding", "firsttrade", "firsttradeonexchange", "dividend"]
-    keyed = assign_dense_keys(base, [F.col(c).asc_nulls_first() for c in order], "sk_securityid")
-    w = Window.partitionBy("symbol").orderBy("sk_securityid")
-    nxt = F.lead(F.to_date("pts")).over(w)
+
+
+def with_security_validity(keyed: DataFrame, batch_id: int = 1) -> DataFrame:
+    """Each row is valid until the symbol's next one."""
+    order = [F.col(c).asc_nulls_first() for c in SECURITY_ORDER[1:]]
+    nxt = F.lead(F.to_date("pts")).over(Window.partitionBy("symbol").orderBy(*order, "sk_securityid"))
     return keyed.select(
         "sk_securityid", "symbol", "issue", "status", "name", "exchangeid", "sk_companyid",
         "companyid", "sharesoutstanding", "firsttrade", "firsttradeonexchange", "dividend",
-        nxt.isNull().alias("iscurrent"), F.lit(1).alias("batchid"),
+        nxt.isNull().alias("iscurrent"), F.lit(batch_id).alias("batchid"),
         F.to_date("pts").alias("effectivedate"), F.coalesce(nxt, end_of_time()).alias("enddate"))
 
 
+def build_dim_security(records: DataFrame, dim_co: DataFrame) -> DataFrame:
+    return with_security_validity(assign_dense_keys(
+        security_rows(records, dim_co), [F.col(c).asc_nulls_first() for c in SECURITY_ORDER], "sk_securityid"))
+
+
 def dim_security(spark: SparkSession, root: str) -> DataFrame:
     """Security dimension: SEC records joined to companies dated on or
     before them, as first loaded."""
@@ -459,20 +472,29 @@ def fact_watches(spark: SparkSession, root: str) -> DataFrame:
 def build_fact_market_history(daily_market: DataFrame, records: DataFrame) -> DataFrame:
     """Daily market facts per security: prices, 52-week range with dates,
     dividend yield and trailing P/E, keyed by the security's company at that
-    date. The three measures are computed by their own jobs and joined on
-    (symbol, date), one row each."""
-    rng = market.build_fifty_two_week_range(daily_market)
-    yld = market.build_dividend_yield(daily_market, records).select("symbol", "dm_date", "yield")
-    pe = market.build_trailing_pe(daily_market, records).select("symbol", "dm_date", "companyid",
-                                                               "peratio")
-    j = (rng.withColumn("symbol", F.trim("symbol"))
-         .join(pe, ["symbol", "dm_date"], "left").join(yld, ["symbol", "dm_date"], "left"))
+    date. Prices and the changes of what holds for a security are sorted
+    together once; each price then takes the latest change before it."""
+    return market_facts(daily_market, market.security_changes(records))
+
+
+def market_facts(daily_market: DataFrame, changes: DataFrame) -> DataFrame:
+    """Market facts of prices, given ``security_changes``."""
+    prices = market.build_fifty_two_week_range(daily_market).withColumn("symbol", F.trim("symbol"))
+    both = prices.withColumn("is_price", F.lit(True)).unionByName(
+        changes.select("symbol", F.col("from_d").alias("dm_date"), "held"), allowMissingColumns=True)
+    known = F.last("held", ignorenulls=True).over(
+        Window.partitionBy("symbol").orderBy("dm_date", F.col("is_price").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    j = both.withColumn("_k", known).filter("is_price")
+    eps = F.nullif(F.col("_k.eps4"), F.lit(0))
     return j.select(
-        "symbol", "companyid", date_key("dm_date").alias("sk_dateid"), "dm_date",
+        "symbol", F.col("_k.companyid").alias("companyid"), date_key("dm_date").alias("sk_dateid"), "dm_date",
         "closeprice", "dayhigh", "daylow", "volume", "fiftytwoweekhigh",
         date_key("fiftytwoweekhighdate").alias("sk_fiftytwoweekhighdate"),
         "fiftytwoweeklow", date_key("fiftytwoweeklowdate").alias("sk_fiftytwoweeklowdate"),
-        "peratio", "yield", F.lit(1).alias("batchid"))
+        F.round(F.try_divide("closeprice", eps), 2).cast("decimal(14,2)").alias("peratio"),
+        F.round(F.try_divide("_k.dividend", "closeprice") * 100, 2).cast("decimal(12,2)").alias("yield"),
+        F.lit(1).alias("batchid"))
 
 
 def fact_market_history(spark: SparkSession, root: str) -> DataFrame:
@@ -483,9 +505,9 @@ def fact_market_history(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------- customers, accounts
 
-def build_dim_customer(actions: DataFrame, tax_rates: DataFrame, prospects: DataFrame) -> DataFrame:
-    """Customer dimension: carried-forward versions (phones included) with
-    both tax rates, the matched prospect's marketing data and dense keys.
+def customer_rows(actions: DataFrame, tax_rates: DataFrame, prospects: DataFrame) -> DataFrame:
+    """Customer rows before keys: carried-forward versions (phones included)
+    with both tax rates and the matched prospect's marketing data.
 
     Tax rates are a fixed code list and are broadcast. A customer matching
     several prospects takes the smallest agency id, so versions never
@@ -508,7 +530,7 @@ def build_dim_customer(actions: DataFrame, tax_rates: DataFrame, prospects: Data
     phones = [format_phone(f"c_phone_{k}_ctry_code", f"c_phone_{k}_area_code",
                            f"c_phone_{k}_local", f"c_phone_{k}_ext").alias(f"phone{k}")
               for k in (1, 2, 3)]
-    rows = enriched.select(
+    return enriched.select(
         F.col("c_id").alias("customerid"), "effective_ts", F.trim("c_tax_id").alias("taxid"),
         "status", F.trim("c_l_name").alias("lastname"), F.trim("c_f_name").alias("firstname"),
         F.trim("c_m_name").alias("middleinitial"), gender_any_case("c_gndr").alias("gender"),
@@ -521,8 +543,12 @@ def build_dim_customer(actions: DataFrame, tax_rates: DataFrame, prospects: Data
         "nationaltaxratedesc", "nationaltaxrate", "localtaxratedesc", "localtaxrate",
         "agencyid", "creditrating", "networth", "marketingnameplate", "iscurrent",
         F.lit(1).alias("batchid"), "effectivedate", "enddate")
-    keyed = assign_dense_keys(rows, ["customerid", "effective_ts"], "sk_customerid")
-    return keyed.select("sk_customerid", *rows.columns)
+
+
+def build_dim_customer(actions: DataFrame, tax_rates: DataFrame, prospects: DataFrame) -> DataFrame:
+    """Customer dimension. Keys are assigned to the narrow list of versions and joined to the wide rows."""
+    rows = customer_rows(actions, tax_rates, prospects)
+    return build_customer_keys(actions).join(rows, ["customerid", "effective_ts"]).select("sk_customerid", *rows.columns)
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -538,18 +564,19 @@ def build_customer_keys(actions: DataFrame) -> DataFrame:
     return assign_dense_keys(versions, ["customerid", "effective_ts"], "sk_customerid")
 
 
-def build_dim_account(actions: DataFrame, hr: DataFrame, dim_cust: DataFrame,
-                      first_day) -> DataFrame:
-    """Account dimension: account versions with dense keys, the broker's key
-    and a key of the customer. A current account row follows its customer to
-    the customer's latest version; a past row keeps the version that was in
-    force when it began."""
-    av = cust.build_account_versions(actions)
-    keyed = assign_dense_keys(av, ["accountid", "effective_ts",
-                                   F.when(F.col("status") == "ACTIVE", 0).otherwise(1)],
+def build_dim_account(actions: DataFrame, dim_brokers: DataFrame, dim_cust: DataFrame) -> DataFrame:
+    """Account dimension: account versions with dense keys, linked to brokers and customers."""
+    keyed = assign_dense_keys(cust.build_account_versions(actions),
+                              ["accountid", "effective_ts", F.when(F.col("status") == "ACTIVE", 0).otherwise(1)],
                               "sk_accountid")
-    brokers = build_dim_broker(hr, first_day).select(F.col("brokerid").alias("_b"),
-                                                     "sk_brokerid")
+    return link_accounts(keyed, dim_brokers, dim_cust)
+
+
+def link_accounts(keyed: DataFrame, dim_brokers: DataFrame, dim_cust: DataFrame) -> DataFrame:
+    """Account versions with the keys of their broker and customer. A current
+    account row follows its customer to the customer's latest version; a past
+    row keeps the version that was in force when it began."""
+    brokers = dim_brokers.select(F.col("brokerid").alias("_b"), "sk_brokerid")
     cv = dim_cust.select(F.col("customerid").alias("_c"), F.col("effective_ts").alias("_from"),
                          "sk_customerid")
     cv = cv.withColumn("_to", F.lead("_from").over(Window.partitionBy("_c").orderBy("_from")))
@@ -566,5 +593,4 @@ def build_dim_account(actions: DataFrame, hr: DataFrame, dim_cust: DataFrame,
 def dim_account(spark: SparkSession, root: str) -> DataFrame:
     """Account dimension linked to broker and customer versions."""
     f = Feeds(spark, root)
-    return build_dim_account(f.customer_actions, f.hr_employees, build_customer_keys(f.customer_actions),
-                             F.lit(CALENDAR_FIRST).cast("date"))
+    return build_dim_account(f.customer_actions, dim_broker(spark, root), build_customer_keys(f.customer_actions))

@@ -8,7 +8,9 @@ scan stage with no shuffle and splits like any Parquet or text input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.dates import parse_pts, parse_yyyymmdd
@@ -16,6 +18,20 @@ from ledgerforge.functions.text import blank_to_null
 from ledgerforge.schemas import CMP_LAYOUT, FIN_LAYOUT, SEC_LAYOUT
 
 
+@dataclass(frozen=True)
+class Newswire:
+    """A newswire whose lines are sliced already; takes the place of the raw lines in every load."""
+
+    companies: DataFrame
+    securities: DataFrame
+    filings: DataFrame
+    quarantine: DataFrame
+
+    @property
+    def sparkSession(self) -> SparkSession:
+        return self.companies.sparkSession
+
+
 def record_type(line: Column) -> Column:
     return F.substring(line, 16, 3)
 
@@ -53,8 +69,10 @@ def select_type(records: DataFrame, rec_type: str) -> DataFrame:
     return records.filter(record_type(F.col("line")) == F.lit(rec_type))
 
 
-def split_cmp(records: DataFrame) -> DataFrame:
+def split_cmp(records: DataFrame | Newswire) -> DataFrame:
     """Company records: one typed row per CMP line, repeated lines included."""
+    if isinstance(records, Newswire):
+        return records.companies
     df = slice_fields(select_type(records, "CMP"), CMP_LAYOUT)
     return df.select(
         "file_name",
@@ -76,8 +94,10 @@ def split_cmp(records: DataFrame) -> DataFrame:
     )
 
 
-def split_sec(records: DataFrame) -> DataFrame:
+def split_sec(records: DataFrame | Newswire) -> DataFrame:
     """Security records: one typed row per SEC line, repeated lines included."""
+    if isinstance(records, Newswire):
+        return records.securities
     df = slice_fields(select_type(records, "SEC"), SEC_LAYOUT)
     return df.select(
         "file_name",
@@ -126,13 +146,15 @@ def _fin_parsed(records: DataFrame) -> DataFrame:
     )
 
 
-def split_fin(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_fin(records: DataFrame | Newswire) -> tuple[DataFrame, DataFrame]:
     """Quarterly filings and the quarantined lines whose numbers do not parse.
 
     Returns ``(filings, rejects)``; rejects keep ``file_name`` and the whole
     line unchanged. Both come from one parse expression, so a line lands in
     exactly one of them.
     """
+    if isinstance(records, Newswire):
+        return records.filings, records.quarantine
     parsed = _fin_parsed(records)
     filings = parsed.filter(F.col("_parsed_ok")).select(*FIN_COLUMNS)
     rejects = parsed.filter(~F.col("_parsed_ok")).select("file_name", "line")
