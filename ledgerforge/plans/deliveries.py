@@ -16,7 +16,7 @@ from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.operators.keys import assign_dense_keys, keep_keys
@@ -59,15 +59,16 @@ class StagedFeeds(Feeds):
 
 
 def stage_delivery(f: Feeds, out_dir: str, batch: int) -> list[Part]:
-    """Write a delivery's feeds to new staging folders. Counts and digests of the rows are taken on the way."""
+    """Write a delivery's feeds to new staging folders, each with a count and a digest of its rows."""
     tables = {name: getattr(f, name) for name in FEEDS if name != "finwire_records"}
     tables |= {part: split(f.finwire_records) for part, split in _NEWSWIRE.items()}
     out = []
     for name, df in tables.items():
-        path, seen = f"{out_dir}/{STAGING}{name}/delivery={uuid.uuid4().hex}", Observation()
-        df.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("digest")
-                   ).write.parquet(path)
-        out.append(Part(STAGING + name, str(batch), path, seen.get["n"], seen.get["digest"]))
+        path = f"{out_dir}/{STAGING}{name}/delivery={uuid.uuid4().hex}"
+        df.write.parquet(path)
+        seen = f.spark.read.schema(df.schema).parquet(path).agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+        out.append(Part(STAGING + name, str(batch), path, *seen))
     return out
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ledgerforge.plans import audit, store, warehouse as wh
 from ledgerforge.plans.common import status_types, trade_types
 from ledgerforge.plans.deliveries import STAGING, StagedFeeds, stage_delivery
-from ledgerforge.plans.store import read_table
 from ledgerforge.schemas import DEFAULT_AS_OF, FEEDS, WAREHOUSE_TEXT_WIDTHS
 from ledgerforge.session import work_path
 from ledgerforge.sources.actions import flat_view
@@ -252,7 +251,7 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
     builders = warehouse_builders(f, params["as_of"])
 
     def upstream(name):
-        return read_table(spark, out_dir, name)
+        return store.read_parts(spark, tables[name])
 
     # later tables read the published upstream tables, not fresh rebuilds
     builders["dimsecurity"] = lambda: wh.build_dim_security(f.finwire_records,
@@ -286,7 +285,7 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
         if on_published is not None:
             on_published(table)
     run_id = params["run_ts"].strftime("%Y%m%dT%H%M%S%f")
-    append_messages(read_table(spark, out_dir, "dimessages"), message_log or f"{out_dir}/message_log", run_id)
+    append_messages(upstream("dimessages"), message_log or f"{out_dir}/message_log", run_id)
     return spark.createDataFrame([(t, sum(p.row_count for p in tables[t])) for t in WAREHOUSE_TABLES],
                                  "table_name string, row_count bigint")
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LISTED = "table string, slice string, path string, row_count bigint, digest decimal(38,0)"
@@ -80,13 +80,12 @@ def publish(spark: SparkSession, out_dir: str, batch: int, step: str, parts: lis
 def write_rows(df: DataFrame, out_dir: str, table: str) -> list[Part]:
     """Write rows of a table to new folders, one for each slice, and count them."""
     target = f"{out_dir}/{table}/attempt={uuid.uuid4().hex}"
+    # counting reads only the files' footers
     if table not in SLICES:
-        seen = Observation()
-        df.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(target)
-        return [Part(table, WHOLE, target, seen.get["n"])]
+        df.write.parquet(target)
+        return [Part(table, WHOLE, target, df.sparkSession.read.schema(df.schema).parquet(target).count())]
     (df.withColumn("_slice", slice_of(table)).sortWithinPartitions("_slice", *CLUSTER_KEYS[table])
      .write.partitionBy("_slice").parquet(target))
-    # only the files' footers are read
     counts = df.sparkSession.read.schema("_slice string").parquet(target).groupBy("_slice").count().collect()
     return [Part(table, r["_slice"], f"{target}/_slice={r['_slice']}", r["count"]) for r in counts] or [
         _write_empty(df, out_dir, table)]
