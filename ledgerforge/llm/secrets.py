@@ -5,14 +5,15 @@ long hexadecimal runs. What no form describes is found by token efficiency:
 a vocabulary learned from text spends few tokens on words and many on random
 characters, so a long unbroken string with few characters per token is
 likely a key. Words of a path raise the characters per token, so the parts
-between separators are tested as well as the whole. Strings of digest length, UUIDs and plain numbers are known
-identifiers and are left out of that test.
+between separators are tested as well as the whole. Strings of digest length,
+UUIDs and plain numbers are known identifiers and are left out of that test.
 """
 
 from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,13 +48,21 @@ def find_spans(text: str, tokens_in) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         spans += [(*m.span(), 1) for m in ACCESS.finditer(text)]
     spans += [(*m.span(), 2) for m in HEX.finditer(text)]
-    known = tuple(spans)
+    # disjoint stretches under a known form, in order
+    known = []
+    for a, b, _ in sorted(spans):
+        if known and a < known[-1][1]:
+            known[-1][1] = max(b, known[-1][1])
+        else:
+            known.append([a, b])
+    ends = [b for _, b in known]
     runs = [(*m.span(), 0) for m in UNBROKEN.finditer(text)]
     while runs:
         a, b, depth = runs.pop()
         if IDENTIFIER.fullmatch(text, a, b):
             continue
-        if not any(x < b and a < y for x, y, _ in known) and b - a < MAX_CHARS_PER_TOKEN * tokens_in(text[a:b]):
+        at = bisect_right(ends, a)
+        if not (at < len(known) and known[at][0] < b) and b - a < MAX_CHARS_PER_TOKEN * tokens_in(text[a:b]):
             spans.append((a, b, 3))
         elif depth < len(PARTS):
             runs += [(*m.span(), depth + 1) for m in PARTS[depth].finditer(text, a, b)]

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+import time
 
 from ledgerforge.llm import secrets
 
@@ -34,6 +35,15 @@ def test_known_forms_and_random_strings(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_long_log_of_identifiers_takes_seconds():
+    draw = random.Random(9)
+    ids = ["%024x" % draw.getrandbits(96) for _ in range(400_000)]
+    started = time.monotonic()
+    spans = secrets.find_spans("\n".join(ids), lambda s: len(s))
+    assert time.monotonic() - started < 60
+    assert len(spans) == len(ids) and {k for _, _, k in spans} == {"hex"}
+
+
 def test_random_keys_behind_words_of_a_path(spark):
     draw, path = random.Random(5), "see /download/files/archive/"
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=n)) for n in (20, 24) for _ in range(500)]
