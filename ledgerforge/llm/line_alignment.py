@@ -3,10 +3,10 @@
 Each shortest run of lines that holds enough text points from every document
 that has it to the first one, so a run in n documents gives n - 1 pairs at
 most, and each common block leads to documents that hold all of its lines.
-A pair is aligned like a patience diff: lines that are unique in both documents anchor the alignment,
-in the longest order that both keep, and equal lines grow the anchors into
-blocks. A common block that holds enough text is deleted from the later
-document. The first document with a block always keeps it.
+A pair is aligned by these runs like a patience diff: runs that both have
+anchor the alignment in the longest order that both keep. What is aligned is
+deleted from the later document, and the rest is aligned again, so blocks
+that moved go as well. The first document with a block always keeps it.
 """
 
 from __future__ import annotations
@@ -85,29 +85,27 @@ def shortest_runs(lines: np.ndarray, chars: np.ndarray, starts: np.ndarray,
     return mix((sums[end] - sums[first]) * inverse[first]), first, end
 
 
-def common_blocks(a: list, b: list, chars: list[int], least: int) -> list[int]:
-    """Lines of b in blocks of neighbours that a has too and that hold ``least`` characters or more.
+def aligned_runs(a: list, b: list) -> set:
+    """All values that some alignment of what is left of both lists matches, one alignment after the other."""
+    a, b, found = list(dict.fromkeys(a)), list(dict.fromkeys(b)), set()
+    while matched := {a[i] for i, _ in align(a, b)}:
+        found |= matched
+        # turned round, so that blocks in opposite order take few alignments too
+        a, b = [x for x in a if x not in matched], [x for x in b if x not in matched][::-1]
+    return found
 
-    The alignment takes each line once and in order. Further copies, moved
-    blocks and blocks without a unique line are found by their shortest runs.
-    """
-    gone, block = np.zeros(len(b), bool), []
-    for i, j in [*align(a, b), (-9, -9)]:
-        if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
-            if sum(chars[k] for _, k in block) >= least:
-                gone[[k for _, k in block]] = True
-            block = []
-        block.append((i, j))
-    if not gone.all():
-        size = dict(zip(b, chars))
-        (held, _, _), (runs, first, end) = (
-            shortest_runs(np.array(x, np.int64).view(np.uint64), np.array([size.get(y, least) for y in x], np.int64),
-                          np.array([0, len(x)]), least) for x in (a, b))
-        shared, edges = np.isin(runs, held), np.zeros(len(b) + 1, np.int64)
-        np.add.at(edges, first[shared], 1)
-        np.add.at(edges, end[shared], -1)
-        gone |= np.cumsum(edges)[:-1] > 0
-    return np.flatnonzero(gone).tolist()
+
+def common_blocks(a: list, b: list, chars: list[int], least: int) -> list[int]:
+    """Lines of b in blocks of neighbours that a has too and that hold ``least`` characters or more."""
+    size = dict(zip(b, chars))
+    (held, _, _), (runs, first, end) = (
+        shortest_runs(np.array(x, np.int64).view(np.uint64), np.array([size.get(y, least) for y in x], np.int64),
+                      np.array([0, len(x)]), least) for x in (a, b))
+    shared = np.isin(runs, np.array([*aligned_runs(held.tolist(), runs.tolist())], np.uint64))
+    edges = np.zeros(len(b) + 1, np.int64)
+    np.add.at(edges, first[shared], 1)
+    np.add.at(edges, end[shared], -1)
+    return np.flatnonzero(np.cumsum(edges)[:-1] > 0).tolist()
 
 
 def _line_rows(least: int):

@@ -61,6 +61,12 @@ def test_all_common_blocks_of_two_texts_are_found(a, b, least):
     assert common_blocks(*ids, [*map(len, b)], least) == sorted(shared_lines(a, b, least))
 
 
+def test_every_common_run_is_aligned_in_time():
+    a = list(range(50_000))
+    assert line_alignment.aligned_runs(a, a[::-1]) == {*a}
+    assert line_alignment.aligned_runs([1, 2, 3, 4, 5, 9], [4, 5, 3, 1, 7, 2, 4]) == {1, 2, 3, 4, 5}
+
+
 def test_a_passage_goes_each_time_it_is_repeated():
     a, b = [9, 1, 2, 3, 8], [5, 1, 2, 3, 6, 1, 2, 3, 7]
     assert common_blocks(a, b, [30] * 9, 80) == [1, 2, 3, 5, 6, 7]
