@@ -17,10 +17,11 @@ from ledgerforge.plans import customers as cust
 from ledgerforge.plans import warehouse as wh
 from ledgerforge.schemas import DEFAULT_AS_OF, VALID_SP_RATINGS
 from ledgerforge.sources.feeds import Feeds
+from ledgerforge.sources.files import conform
 from ledgerforge.sources.finwire import split_fin
 
-MESSAGE_COLUMNS = ["messagesource", "messagetype", "messagetext", "messagedata", "batchid",
-                   "messagedateandtime"]
+MESSAGE_LOG = ("messagedateandtime timestamp_ntz, batchid int, messagesource varchar(30), messagetext varchar(50), "
+               "messagetype varchar(12), messagedata varchar(100)")
 
 
 def alert_invalid_rating_rows(dim_co: DataFrame, run_ts: Column | None = None) -> DataFrame:
@@ -167,6 +168,16 @@ def build_di_messages(f: Feeds, as_of: str = DEFAULT_AS_OF, run_ts: Column | Non
                       "messagetype", "messagedata")
 
 
+def append_messages(messages: DataFrame, log_dir: str, run_id: str) -> None:
+    """Append one run's messages to a long-lived message log.
+
+    Each run owns ``<log_dir>/run=<run_id>``; writing it again (a resumed
+    run) replaces only that run's rows, so earlier runs stay and nothing
+    doubles. A message that doesn't fit the log's columns fails the run.
+    """
+    conform(messages, MESSAGE_LOG).write.mode("overwrite").parquet(f"{log_dir}/run={run_id}")
+
+
 def di_messages(spark: SparkSession, root: str) -> DataFrame:
     """All audit messages of a load in the message-log layout."""
     return build_di_messages(Feeds(spark, root))

@@ -292,33 +292,34 @@ def apply_delivery(spark: SparkSession, root: str, out_dir: str, as_of: str = DE
     All tables switch to the new state at once, or none does. A delivery that
     was applied before changes nothing. Returns the rows of each table.
     """
-    last, tables = store.listed(spark, out_dir)
-    batch = last + 1
+    listing = store.listed(spark, out_dir)
+    tables, batch = listing.tables, listing.batch + 1
     staged = stage_delivery(Feeds(spark, root), out_dir, batch)
 
     def content(parts: list[Part]) -> set:
         return {(p.table, p.row_count, p.digest) for p in parts}
 
     before = [p for name, parts in tables.items() if name.startswith(STAGING) for p in parts]
-    if not any(content([p for p in before if p.slice == str(b)]) == content(staged) for b in range(1, batch)):
+    if content(staged) not in [content([p for p in before if p.slice == b]) for b in {p.slice for p in before}]:
         tables = tables | {p.table: [*tables[p.table], p] for p in staged}
         started = spark.range(1).select(F.current_timestamp().cast("timestamp_ntz")).first()[0]
         tables = _next_tables(spark, out_dir, tables, batch, as_of, started)
-        store.publish(spark, out_dir, batch, "all", [p for parts in tables.values() for p in parts])
-        store.read_parts(spark, tables["dimessages"][-1:]).write.parquet(
-            f"{message_log or f'{out_dir}/message_log'}/run={started.strftime('%Y%m%dT%H%M%S%f')}")
+        store.publish(spark, out_dir, listing.version + 1, batch, "loaded", [p for parts in tables.values() for p in parts])
+        audit.append_messages(store.read_parts(spark, tables["dimessages"][-1:]),
+                              message_log or f"{out_dir}/message_log", started.strftime("%Y%m%dT%H%M%S%f"))
     return {table: sum(p.row_count for p in parts) for table, parts in tables.items() if not table.startswith(STAGING)}
 
 
 def _next_tables(spark: SparkSession, out_dir: str, tables: dict[str, list[Part]], batch: int, as_of: str,
                  started: datetime) -> dict[str, list[Part]]:
     """Write what changes and return the folders of all tables."""
-    now = StagedFeeds(spark, tables, list(range(1, batch + 1)))
+    batches = sorted(int(p.slice) for p in tables[f"{STAGING}trades"])
+    now = StagedFeeds(spark, tables, batches)
 
     def table(name: str) -> DataFrame:
         return store.read_parts(spark, tables[name])
 
-    load = _Delivery(_Changes(now.of([batch]), now.of(list(range(1, batch))), now), table, batch, as_of)
+    load = _Delivery(_Changes(now.of([batch]), now.of(batches[:-1]), now), table, batch, as_of)
 
     def add(name: str, rows: DataFrame) -> None:
         tables[name] = tables[name] + store.write_rows(rows.select(table(name).columns), out_dir, name)

@@ -215,16 +215,6 @@ def _run_params(spark: SparkSession, out_dir: str, as_of: str, batch_id: int) ->
     return spark.read.parquet(f"{out_dir}/_run").first().asDict()
 
 
-def append_messages(messages: DataFrame, log_dir: str, run_id: str) -> None:
-    """Append one run's messages to a long-lived message log.
-
-    Each run owns ``<log_dir>/run=<run_id>``; writing it again (a resumed
-    run) replaces only that run's rows, so earlier runs stay and nothing
-    doubles.
-    """
-    messages.write.mode("overwrite").parquet(f"{log_dir}/run={run_id}")
-
-
 def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
                     as_of: str = DEFAULT_AS_OF, batch_id: int = 1,
                     on_published: Callable[[str], None] | None = None,
@@ -242,10 +232,10 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
     params = _run_params(spark, out_dir, as_of, batch_id)
     batch = params["batch_id"]
     store.create(spark, out_dir)
-    tables = store.listed(spark, out_dir)[1]
+    tables = store.listed(spark, out_dir).tables
     if not any(name.startswith(STAGING) for name in tables):
-        store.publish(spark, out_dir, batch, "staging", stage_delivery(Feeds(spark, root), out_dir, batch))
-        tables = store.listed(spark, out_dir)[1]
+        store.publish(spark, out_dir, 1, batch, "staging", stage_delivery(Feeds(spark, root), out_dir, batch))
+        tables = store.listed(spark, out_dir).tables
     f = StagedFeeds(spark, tables, [batch])
     run_ts = F.lit(params["run_ts"]).cast("timestamp_ntz")
     builders = warehouse_builders(f, params["as_of"])
@@ -281,11 +271,11 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
         if "batchid" in df.columns and table != "factcashbalances":
             df = df.withColumn("batchid", F.lit(batch).cast("int"))
         tables[table] = store.write_rows(df, out_dir, table)
-        store.publish(spark, out_dir, batch, table, tables[table])
+        store.publish(spark, out_dir, 1, batch, table, tables[table])
         if on_published is not None:
             on_published(table)
     run_id = params["run_ts"].strftime("%Y%m%dT%H%M%S%f")
-    append_messages(upstream("dimessages"), message_log or f"{out_dir}/message_log", run_id)
+    audit.append_messages(upstream("dimessages"), message_log or f"{out_dir}/message_log", run_id)
     return spark.createDataFrame([(t, sum(p.row_count for p in tables[t])) for t in WAREHOUSE_TABLES],
                                  "table_name string, row_count bigint")
 

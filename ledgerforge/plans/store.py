@@ -12,12 +12,13 @@ staged feeds that the tables were built from.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LISTED = "table string, slice string, path string, row_count bigint, digest decimal(38,0)"
+_LISTED = "table string, slice string, path string, row_count bigint, digest decimal(38,0), batch int"
 WHOLE = "all"
 
 
@@ -55,26 +56,35 @@ def slice_of(table: str) -> Column:
     return F.coalesce(F.expr(SLICES[table]), F.lit("none")) if table in SLICES else F.lit(WHOLE)
 
 
+@dataclass
+class Listing:
+    """The current folders of each table, the batch that was loaded last (0: none) and the number of this list."""
+
+    version: int
+    batch: int
+    tables: dict[str, list[Part]]
+
+
 def create(spark: SparkSession, out_dir: str) -> None:
     """Start a warehouse without tables, unless there is one already."""
-    spark.createDataFrame([], _LISTED).write.mode("ignore").parquet(f"{out_dir}/_published/batch=0/step=created")
+    spark.createDataFrame([], _LISTED).write.mode("ignore").parquet(f"{out_dir}/_published/version=0/step=created")
 
 
-def listed(spark: SparkSession, out_dir: str) -> tuple[int, dict[str, list[Part]]]:
-    """The last batch that was published (0: none) and the current folders of each table."""
-    rows = spark.read.schema(f"{_LISTED}, batch int, step string").parquet(f"{out_dir}/_published").collect()
-    last = max((r["batch"] for r in rows), default=0)
-    tables: dict[str, list[Part]] = {}
+def listed(spark: SparkSession, out_dir: str) -> Listing:
+    rows = spark.read.schema(f"{_LISTED}, version int, step string").parquet(f"{out_dir}/_published").collect()
+    last = max((r["version"] for r in rows), default=0)
+    out = Listing(last, 0, {})
     for row in rows:
-        if row["batch"] == last:
-            tables.setdefault(row["table"], []).append(Part(*row[:5]))
-    return last, tables
+        if row["version"] == last:
+            out.batch = row["batch"]
+            out.tables.setdefault(row["table"], []).append(Part(*row[:5]))
+    return out
 
 
-def publish(spark: SparkSession, out_dir: str, batch: int, step: str, parts: list[Part]) -> None:
-    """List folders as current, all at once. The first batch may be listed in steps, later ones list every table."""
-    spark.createDataFrame(parts, _LISTED).coalesce(1).write.mode("errorifexists").parquet(
-        f"{out_dir}/_published/batch={batch}/step={step}")
+def publish(spark: SparkSession, out_dir: str, version: int, batch: int, step: str, parts: list[Part]) -> None:
+    """List folders as current, all at once. The first version may be listed in steps, later ones list every table."""
+    spark.createDataFrame([(*p, batch) for p in parts], _LISTED).coalesce(1).write.mode("errorifexists").parquet(
+        f"{out_dir}/_published/version={version}/step={step}")
 
 
 def write_rows(df: DataFrame, out_dir: str, table: str) -> list[Part]:
@@ -104,7 +114,29 @@ def read_parts(spark: SparkSession, parts: list[Part]) -> DataFrame:
 
 def read_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """Read a published warehouse table."""
-    parts = listed(spark, out_dir)[1].get(table)
+    parts = listed(spark, out_dir).tables.get(table)
     if not parts:
         raise FileNotFoundError(f"table {table} is not published in {out_dir}")
     return read_parts(spark, parts)
+
+
+def integers_to_dates(spark: SparkSession, out_dir: str, table: str, columns: list[str]) -> None:
+    """Turn columns of a stored table that hold yyyyMMdd integers into dates.
+
+    Readers see the old table until the new one is complete. An integer that
+    is no calendar date fails the job and leaves the table as it is; NULL
+    stays NULL. Columns that are dates already stay as they are.
+    """
+    now = listed(spark, out_dir)
+    stored = read_parts(spark, now.tables[table])
+    old = [c for c in columns if dict(stored.dtypes)[c] != "date"]
+    if not old:
+        return
+
+    def dated(name: str) -> Column:
+        day = F.try_to_timestamp(F.col(name).cast("string"), F.lit("yyyyMMdd")).cast("date")
+        return F.when(F.assert_true(F.col(name).isNull() | day.isNotNull(), F.concat(
+            F.lit(f"{name} is no date: "), F.col(name).cast("string"))).isNull(), day)
+
+    tables = now.tables | {table: write_rows(stored.withColumns({c: dated(c) for c in old}), out_dir, table)}
+    publish(spark, out_dir, now.version + 1, now.batch, "retyped", [p for parts in tables.values() for p in parts])

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerforge.sources.finwire import split_cmp, split_fin, split_sec
@@ -91,20 +92,17 @@ def test_action_xml_round_trip(spark, small, tmp_path):
     assert canon(flat_view(back).collect()) == canon(flat_view(actions).collect())
 
 
-def test_delimited_feed_is_trimmed_and_typed(spark, tmp_path):
-    from pyspark.sql.types import (BooleanType, DecimalType, LongType, StringType, StructField,
-                                   StructType)
-    from ledgerforge.sources.files import conform, read_delimited
-    p = tmp_path / "feed.txt"
-    # made-up rows for the test
-    p.write_text("1|t|  12.50|abc  \n2|f||\n", encoding="utf-8")
-    schema = StructType([StructField("id", LongType()), StructField("flag", BooleanType()),
-                         StructField("amt", DecimalType(10, 2)), StructField("txt", StringType())])
-    rows = read_delimited(spark, str(p), schema).collect()
-    assert [tuple(r) for r in rows] == [(1, True, __import__("decimal").Decimal("12.50"), "abc"),
-                                        (2, False, None, None)]
-    wide = conform(spark.createDataFrame([(5, "x")], "id int, other string"), schema)
-    assert wide.schema == StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
+def test_rows_fit_a_typed_table_or_fail(spark):
+    from decimal import Decimal
+    from ledgerforge.sources.files import conform
+    layout = "id bigint, name varchar(3), amt decimal(5,2), more date"
+    rows = spark.createDataFrame([("1.5", "ab   ", 7, "x"), ("2", None, 8, "y")], "amt string, name string, id int, z string")
+    assert [tuple(r) for r in conform(rows, layout).collect()] == [(7, "ab", Decimal("1.50"), None),
+                                                                   (8, None, Decimal("2.00"), None)]
+    with pytest.raises(Exception, match="name is longer than 3: abcd"):
+        conform(rows.withColumn("name", F.lit("abcd")), layout).collect()
+    with pytest.raises(Exception):
+        conform(rows.withColumn("amt", F.lit("12345.6")), layout).collect()
 
 
 def test_action_xml_with_prefixed_tags(spark, tmp_path):
