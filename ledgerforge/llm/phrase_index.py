@@ -1,7 +1,7 @@
 """Benchmark decontamination with a positional inverted index of the corpus.
 
-The index is cut by document: each row is a segment that holds, for about a
-megabyte of texts, every term's sorted list of positions. Segments are
+The index is cut by document: each row is a segment that holds, for some
+hundred kilobytes of texts, every term's sorted list of positions. Segments are
 written once to the shared folder and can be searched again for other test
 sets. A search reads segments one by one. For each test phrase it takes the
 positions of the phrase's rarest term in that segment, shifts them to the
@@ -34,9 +34,9 @@ NEAR_WORDS = 20
 GAP = 64
 BLOCK_WORDS = 250_000
 PART_WORDS = 4096
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 18
 #: Places of phrases, and items of texts, that a task looks at together.
-CHUNK = 1 << 19
+CHUNK = 1 << 17
 
 INDEX_SCHEMA = ("segment bigint, doc_ids array<bigint>, n_words array<bigint>, terms binary, starts binary, "
                 "positions binary")
