@@ -35,6 +35,8 @@ GAP = 64
 BLOCK_WORDS = 250_000
 PART_WORDS = 4096
 SEGMENT_BYTES = 1 << 18
+#: Bytes of segments that a task holds when it writes or reads the index.
+BLOCK_BYTES = 8 << 20
 #: Places of phrases, and items of texts, that a task looks at together.
 CHUNK = 1 << 17
 
@@ -266,7 +268,7 @@ def search_index(index: DataFrame, items: DataFrame, phrase_words: int = PHRASE_
 
 def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Index ``docs``, keep the index in the shared folder and search it for ``items``."""
-    return search_index(stored(build_index(docs), "phrase-index"), items)
+    return search_index(stored(build_index(docs), "phrase-index", BLOCK_BYTES), items)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
