@@ -216,7 +216,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates."""
+    """``docs`` with one document of each group of near duplicates.
+
+    Rows without a doc_id, and texts that are NULL or hold no word, stay.
+    """
     dropped = near_duplicate_groups(docs, percent, shingle_words).filter("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 

@@ -272,7 +272,10 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a phrase of a test item."""
+    """``docs`` without the documents that hold a phrase of a test item.
+
+    Rows without a doc_id or a text stay.
+    """
     found = (find_contamination(docs, items).filter("n_hit > 0 and doc_id is not null")
              .select("doc_id").distinct())
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)

@@ -102,13 +102,15 @@ def fit_text_models(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCU
     """Weights for quality and for abuse from at most ``limit`` labelled documents.
 
     Labels without an id or a value, and ids that no document has, are not
-    used. Without any labels all evidence is neutral.
+    used; of documents that share an id, one text is. Without any labels all
+    evidence is neutral.
     """
     chosen = (labels.filter("doc_id is not null and quality is not null and toxic is not null")
               .groupBy("doc_id").agg(F.min("quality").alias("good"), F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "toxic", "text")
-            .mapInArrow(_feature_rows, "good int, toxic int, features binary").limit(2 * limit).collect())
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", "good", "toxic").agg(F.min("text").alias("text")).select("good", "toxic", "text")
+            .mapInArrow(_feature_rows, "good int, toxic int, features binary").collect())
     if not rows:
         return np.zeros((2, (1 << FEATURE_BITS) + 1), np.float32)
     found = [np.frombuffer(r.features, "<i4") for r in rows]

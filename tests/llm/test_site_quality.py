@@ -26,6 +26,29 @@ def test_sparse_sites_follow_their_parent(spark):
     assert rate["big", "b"] < 0.5
 
 
+def test_documents_take_the_rates_of_their_sites(spark, medium):
+    rows = site_quality.document_quality(spark, medium).collect()
+    docs = {r.doc_id: (r.source, r.lang) for r in spark.read.parquet(f"{medium}/documents.parquet").collect()}
+    seen, whole = {}, [r.text_quality for r in rows if r.text_quality is not None]
+    for r in rows:
+        if r.text_quality is not None:
+            for site in (docs[r.doc_id], docs[r.doc_id][:1], ()):
+                seen.setdefault(site, []).append(r.text_quality)
+
+    def shrunk(sites, parent):
+        """Rates by hand: each site counts some documents of its parent, as many as the spread of the rates asks for."""
+        n = {s: len(seen[s]) for s in sites}
+        raw = {s: sum(seen[s]) / n[s] for s in sites}
+        spread = sum(n[s] * (raw[s] - parent(s)) ** 2 for s in sites) - sum(parent(s) * (1 - parent(s)) for s in sites)
+        scale = sum(n[s] * parent(s) * (1 - parent(s)) for s in sites) / sum(n.values())
+        k = min(max(scale / max(spread / sum(n.values()), 1e-6) - 1, 1.0), 1e6)
+        return {s: (raw[s] * n[s] + k * parent(s)) / (n[s] + k) for s in sites}
+
+    hosts = shrunk([s for s in seen if len(s) == 1], lambda s: sum(whole) / len(whole))
+    sections = shrunk([s for s in seen if len(s) == 2], lambda s: hosts[s[:1]])
+    assert all(abs(r.site_quality - sections[docs[r.doc_id]]) < 1e-6 for r in rows if r.text_quality is not None)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None, 1), (None, "a b", "s", None, 1), (2, "", "s", "en", 1),
                                   (2, "some words", None, "en", 1), (2, "some words", None, "en", 1)],
