@@ -102,10 +102,17 @@ def alert_no_earnings_rows(dim_sec: DataFrame, filings: DataFrame,
     return message_rows(rows, "FactMarketHistory", "No earnings for company", data, run_ts=run_ts)
 
 
+def _securities_without_earnings(f: Feeds) -> DataFrame:
+    """The security dimension, built only if no filing has an EPS."""
+    if not split_fin(f.finwire_records)[0].filter("eps is not null").isEmpty():
+        return f.spark.createDataFrame([], "symbol string")
+    return wh.build_dim_security(f.finwire_records, wh.build_dim_company(f.finwire_records, f.industries, check=False))
+
+
 def alert_no_earnings(spark: SparkSession, root: str) -> DataFrame:
     """Alert per security row if no filing carries an EPS."""
     f = Feeds(spark, root)
-    return alert_no_earnings_rows(wh.dim_security(spark, root), split_fin(f.finwire_records)[0])
+    return alert_no_earnings_rows(_securities_without_earnings(f), split_fin(f.finwire_records)[0])
 
 
 def prospect_row_count_rows(prospect_df: DataFrame, run_ts: Column | None = None) -> DataFrame:
@@ -145,8 +152,7 @@ def build_di_messages(f: Feeds, as_of: str = DEFAULT_AS_OF, run_ts: Column | Non
                 else cust.build_customer_versions(f.customer_actions))
     trades_dim = (trades_dim if trades_dim is not None else wh.build_dim_trade(
         f.trades, f.trade_history, f.customer_actions, f.finwire_records))
-    dim_sec = dim_sec if dim_sec is not None else wh.build_dim_security(
-        f.finwire_records, wh.build_dim_company(f.finwire_records, f.industries, check=False))
+    dim_sec = dim_sec if dim_sec is not None else _securities_without_earnings(f)
     prospect_df = prospect_df if prospect_df is not None else wh.build_prospect(
         f.prospects, f.customer_actions, as_of)
     holdings = holdings if holdings is not None else wh.build_fact_holdings(
