@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.operators.windows import carry_forward, running_total
+from ledgerforge.plans.common import account_openings
+from ledgerforge.plans.customers import build_customer_versions
 from ledgerforge.plans.trading import build_customer_portfolio_value, completion_times
 from ledgerforge.sources.feeds import Feeds
 
@@ -24,12 +26,9 @@ def build_realized_gains(trades: DataFrame, history: DataFrame) -> DataFrame:
     match, and the work grows with the trades and not with their pairs.
     """
     sells = F.col("t_tt_id").isin("TMS", "TLS")
-    done = (trades.filter((F.col("t_st_id") == "CMPT") & F.col("t_tt_id").isin("TMB", "TLB", "TMS", "TLS")
-                          & (F.col("t_qty") > 0))
-            .select("t_id", F.col("t_ca_id").alias("accountid"), F.trim("t_s_symb").alias("symbol"),
-                    sells.alias("sold"), F.col("t_qty").cast("bigint").alias("shares"),
-                    F.col("t_trade_price").alias("price"))
-            .join(completion_times(history), "t_id"))
+    done = _considered(trades, history).select(
+        "t_id", F.col("t_ca_id").alias("accountid"), F.trim("t_s_symb").alias("symbol"), sells.alias("sold"),
+        F.col("t_qty").cast("bigint").alias("shares"), F.col("t_trade_price").alias("price"), "cmpt_ts")
     runs = running_total(done, ["accountid", "symbol", "sold"], ["cmpt_ts", "t_id"], "shares", "last")
     run = F.struct("t_id", "price", "cmpt_ts", (F.col("last") - F.col("shares")).alias("before"), "last")
     sides = runs.select("accountid", "symbol", "last", "sold", F.when(~F.col("sold"), run).alias("buy"),
@@ -143,3 +142,87 @@ def account_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
     return build_value_at_risk(
         build_customer_portfolio_value(f.holding_history, f.trades, f.trade_history, f.daily_market),
         daily_returns(f.daily_market))
+
+
+def _considered(trades: DataFrame, history: DataFrame) -> DataFrame:
+    """Completed purchases and sales with the time of their completion."""
+    return (trades.filter((F.col("t_st_id") == "CMPT") & F.col("t_tt_id").isin("TMB", "TLB", "TMS", "TLS")
+                          & (F.col("t_qty") > 0)).join(completion_times(history), "t_id"))
+
+
+def build_tax_statement(actions: DataFrame, tax_rates: DataFrame, trades: DataFrame, history: DataFrame) -> DataFrame:
+    """Per customer and year with a closed position: gain, tax charged and tax due.
+
+    Both sums are taken per account first, so a busy account reaches the
+    joins as one row a year. The rates are those of the customer's last
+    version in the year.
+    """
+    owners = account_openings(actions).select(F.col("ca_id").alias("accountid"), F.col("c_id").alias("customerid"))
+
+    def per_customer(amounts: DataFrame, out: str) -> DataFrame:
+        return (amounts.groupBy("accountid", "year").agg(F.sum("amount").alias("amount")).join(owners, "accountid")
+                .groupBy("customerid", "year").agg(F.sum("amount").cast("decimal(22,2)").alias(out)))
+
+    gains = per_customer(build_realized_gains(trades, history).select(
+        "accountid", F.year("closed_date").alias("year"), F.coalesce("gain", F.lit(0)).alias("amount")), "gain")
+    charged = per_customer(_considered(trades, history).select(
+        F.col("t_ca_id").alias("accountid"), F.year("cmpt_ts").alias("year"),
+        F.coalesce("t_tax", F.lit(0)).alias("amount")), "tax_charged")
+    versions = build_customer_versions(actions).select("customerid", "effective_ts", "nationaltaxid", "localtaxid")
+    rated = (gains.join(versions, "customerid", "left")
+             .groupBy("customerid", "year", "gain")
+             .agg(F.max_by(F.struct("nationaltaxid", "localtaxid"),
+                           F.when(F.year("effective_ts") <= F.col("year"), F.col("effective_ts"))).alias("v")))
+    rate = tax_rates.groupBy("tx_id").agg(F.max("tx_rate").alias("rate"))
+    national, local = (rate.withColumnsRenamed({"tx_id": f"{k}_id", "rate": k}) for k in ("national", "local"))
+    rated = (rated.join(F.broadcast(national), F.col("v.nationaltaxid") == F.col("national_id"), "left")
+             .join(F.broadcast(local), F.col("v.localtaxid") == F.col("local_id"), "left"))
+    due = F.when(F.coalesce(F.col("gain") > 0, F.lit(False)), F.round(F.col("gain") * (F.col("national") + F.col("local")), 2)
+                 ).otherwise(F.lit(0)).cast("decimal(22,2)")
+    charge = F.coalesce("tax_charged", F.lit(0)).cast("decimal(22,2)")
+    return rated.join(charged, ["customerid", "year"], "left").select(
+        "customerid", "year", "gain", charge.alias("tax_charged"), due.alias("tax_due"),
+        (due - charge).cast("decimal(22,2)").alias("balance"))
+
+
+def customer_tax_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly tax statement of each customer."""
+    f = Feeds(spark, root)
+    return build_tax_statement(f.customer_actions, f.tax_rates, f.trades, f.trade_history)
+
+
+def build_settlements(trades: DataFrame, history: DataFrame, cash: DataFrame) -> DataFrame:
+    """Per account and moment with completed cash trades: what should have been posted and what was.
+
+    Postings are summed per account and moment before they meet the trades;
+    only moments without postings of their own look at other accounts.
+    """
+    value = F.col("t_trade_price") * F.col("t_qty") * F.when(F.col("t_tt_id").isin("TMB", "TLB"), -1).otherwise(1)
+    owed = (trades.filter("t_is_cash and t_st_id = 'CMPT'").join(completion_times(history), "t_id")
+            .select(F.col("t_ca_id").alias("accountid"), F.col("cmpt_ts").alias("trade_ts"), "t_qty",
+                    (value - F.col("t_chrg") - F.col("t_comm")).alias("owed"))
+            .groupBy("accountid", "trade_ts").agg(
+                F.when(F.count("owed") == F.count(F.lit(1)), F.sum("owed")).cast("decimal(22,2)").alias("expected"),
+                (F.sum("t_qty") * F.lit(0.005).cast("decimal(4,3)") + F.lit(0.01).cast("decimal(3,2)")).alias("slack")))
+    posted = cash.groupBy(F.col("ct_ca_id").alias("accountid"), F.col("ct_dts").alias("trade_ts")).agg(
+        F.sum("ct_amt").cast("decimal(22,2)").alias("posted"), F.count(F.lit(1)).alias("postings"))
+    both = owed.join(posted, ["accountid", "trade_ts"], "left").fillna(0, "postings")
+    # of equal amounts at one moment, the lowest and highest account tell whether another account has one
+    others = cash.groupBy(F.col("ct_dts").alias("_at"), F.col("ct_amt").alias("_amount")).agg(
+        F.min("ct_ca_id").alias("_low"), F.max("ct_ca_id").alias("_high"))
+    elsewhere = (both.filter("postings = 0 and expected is not null").join(
+        others, (F.col("trade_ts") == F.col("_at")) & (F.abs(F.col("_amount") - F.col("expected")) <= F.col("slack"))
+        & ((F.col("_low") != F.col("accountid")) | (F.col("_high") != F.col("accountid"))), "left_semi")
+        .select("accountid", "trade_ts", F.lit(True).alias("elsewhere")))
+    outcome = (F.when(F.col("expected").isNull(), "incomplete")
+               .when(F.abs(F.col("posted") - F.col("expected")) <= F.col("slack"), "settled")
+               .when(F.col("postings") > 0, "different amount").when(F.col("elsewhere"), "other account")
+               .otherwise("missing"))
+    return both.join(elsewhere, ["accountid", "trade_ts"], "left").select(
+        "accountid", "trade_ts", "expected", "posted", "postings", outcome.alias("outcome"))
+
+
+def settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Completed cash trades held against the cash postings."""
+    f = Feeds(spark, root)
+    return build_settlements(f.trades, f.trade_history, f.cash_transactions)

@@ -35,8 +35,8 @@ def test_current_accounts_follow_their_customer(spark, actions):
                                   "employeeid long, managerid long, employeefirstname string, employeelastname string, "
                                   "employeemi string, employeejobcode long, employeebranch string, "
                                   "employeeoffice string, employeephone string")
-    got = warehouse.build_dim_account(actions, staff, warehouse.build_customer_keys(actions),
-                                      F.lit("2012-01-01").cast("date"))
+    brokers = warehouse.build_dim_broker(staff, F.lit("2012-01-01").cast("date"))
+    got = warehouse.build_dim_account(actions, brokers, warehouse.build_customer_keys(actions))
     rows = sorted((r.accountid, r.effective_ts, r.sk_customerid, r.sk_brokerid, r.iscurrent) for r in got.collect())
     assert rows == [(70, day(1), 1, 1, False), (70, day(4), 3, 1, True), (71, day(2), 3, None, True),
                     (80, day(6), 4, None, True)]
