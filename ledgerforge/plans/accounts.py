@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerforge.operators.windows import carry_forward, running_total
 from ledgerforge.plans.common import account_openings
 from ledgerforge.plans.customers import build_customer_versions
-from ledgerforge.plans.trading import build_customer_portfolio_value, completion_times
+from ledgerforge.plans.trading import build_customer_portfolio_value, completed_trades, completion_times
 from ledgerforge.sources.feeds import Feeds
 
 LAST_MONTH = 201707
@@ -26,7 +26,7 @@ def build_realized_gains(trades: DataFrame, history: DataFrame) -> DataFrame:
     match, and the work grows with the trades and not with their pairs.
     """
     sells = F.col("t_tt_id").isin("TMS", "TLS")
-    done = _considered(trades, history).select(
+    done = completed_trades(trades, history).select(
         "t_id", F.col("t_ca_id").alias("accountid"), F.trim("t_s_symb").alias("symbol"), sells.alias("sold"),
         F.col("t_qty").cast("bigint").alias("shares"), F.col("t_trade_price").alias("price"), "cmpt_ts")
     runs = running_total(done, ["accountid", "symbol", "sold"], ["cmpt_ts", "t_id"], "shares", "last")
@@ -144,12 +144,6 @@ def account_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
         daily_returns(f.daily_market))
 
 
-def _considered(trades: DataFrame, history: DataFrame) -> DataFrame:
-    """Completed purchases and sales with the time of their completion."""
-    return (trades.filter((F.col("t_st_id") == "CMPT") & F.col("t_tt_id").isin("TMB", "TLB", "TMS", "TLS")
-                          & (F.col("t_qty") > 0)).join(completion_times(history), "t_id"))
-
-
 def build_tax_statement(actions: DataFrame, tax_rates: DataFrame, trades: DataFrame, history: DataFrame) -> DataFrame:
     """Per customer and year with a closed position: gain, tax charged and tax due.
 
@@ -165,7 +159,7 @@ def build_tax_statement(actions: DataFrame, tax_rates: DataFrame, trades: DataFr
 
     gains = per_customer(build_realized_gains(trades, history).select(
         "accountid", F.year("closed_date").alias("year"), F.coalesce("gain", F.lit(0)).alias("amount")), "gain")
-    charged = per_customer(_considered(trades, history).select(
+    charged = per_customer(completed_trades(trades, history).select(
         F.col("t_ca_id").alias("accountid"), F.year("cmpt_ts").alias("year"),
         F.coalesce("t_tax", F.lit(0)).alias("amount")), "tax_charged")
     versions = build_customer_versions(actions).select("customerid", "effective_ts", "nationaltaxid", "localtaxid")

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from ledgerforge.operators.quality import message_rows, not_in_parent, null_summary
 from ledgerforge.plans import customers as cust
 from ledgerforge.plans import warehouse as wh
+from ledgerforge.plans.common import account_openings
+from ledgerforge.plans.trading import completed_trades
 from ledgerforge.schemas import DEFAULT_AS_OF, VALID_SP_RATINGS
+from ledgerforge.session import work_path
 from ledgerforge.sources.feeds import Feeds
 from ledgerforge.sources.files import conform
 from ledgerforge.sources.finwire import split_fin
@@ -395,3 +398,51 @@ def _summarise(src: DataFrame, table: str, checks: list[Column]) -> DataFrame:
 def type_fit_check(spark: SparkSession, root: str) -> DataFrame:
     """Staged values that do not fit their warehouse column."""
     return build_type_fit(Feeds(spark, root))
+
+
+# ----------------------------------------------------------- matched trades
+
+MATCH_SECONDS = 3600
+
+
+def build_matched_trades(trades: DataFrame, history: DataFrame, actions: DataFrame) -> DataFrame:
+    """Pairs of a purchase and a sale of equal size in one security by
+    different accounts, at most an hour apart.
+
+    Each sale is filed under its own hour and the two next to it, so pairs
+    meet by equal symbol, size and hour, and a busy security is spread over
+    its hours."""
+    done = completed_trades(trades, history).select(
+        "t_id", F.trim("t_s_symb").alias("symbol"), F.col("t_qty").alias("quantity"), F.col("t_ca_id").alias("accountid"),
+        F.col("cmpt_ts").alias("ts"), F.col("t_tt_id").isin("TMB", "TLB").alias("bought"),
+        F.date_trunc("hour", "cmpt_ts").alias("hour"))
+    owners = account_openings(actions).select(F.col("ca_id").alias("accountid"), F.col("c_id").alias("owner"))
+    done = done.join(owners, "accountid", "left")
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("symbol", "quantity", "hour", F.col("t_id").alias(f"{name}_tradeid"),
+                         F.col("accountid").alias(f"{name}_accountid"), F.col("ts").alias(f"{name}_ts"),
+                         F.col("owner").alias(f"{name}_owner"))
+
+    sells = done.filter("not bought").withColumn("hour", F.explode(F.array(*[
+        F.col("hour") + F.expr(f"interval {k} hour") for k in (-1, 0, 1)])))
+    apart = F.col("buy_ts") - F.col("sell_ts")
+    limit = F.expr(f"interval {MATCH_SECONDS} second")
+    return (side(done.filter("bought"), "buy").join(side(sells, "sell"), ["symbol", "quantity", "hour"])
+            .filter((F.col("buy_accountid") != F.col("sell_accountid")) & (apart <= limit) & (-apart <= limit))
+            .select("buy_tradeid", "sell_tradeid", "symbol", "quantity", "buy_accountid", "sell_accountid", "buy_ts",
+                    "sell_ts", F.coalesce(F.col("buy_owner") == F.col("sell_owner"), F.lit(False)).alias("same_customer")))
+
+
+def log_matched_trades(pairs: DataFrame, log_dir: str, run_id: str) -> None:
+    """Append one alert per pair to the message log."""
+    data = F.concat(F.lit("BUY = "), "buy_tradeid", F.lit(", SELL = "), "sell_tradeid")
+    append_messages(message_rows(pairs, "DimTrade", "Matched trades", data), log_dir, run_id)
+
+
+def matched_trade_alerts(spark: SparkSession, root: str, message_log: str | None = None) -> DataFrame:
+    """Find matched trades and log an alert for each pair."""
+    f = Feeds(spark, root)
+    pairs = build_matched_trades(f.trades, f.trade_history, f.customer_actions)
+    log_matched_trades(pairs, message_log or work_path(spark, "message-log"), "matched-trades")
+    return pairs

@@ -170,6 +170,12 @@ def completion_times(history: DataFrame) -> DataFrame:
             .groupBy(F.col("th_t_id").alias("t_id")).agg(F.min("th_dts").alias("cmpt_ts")))
 
 
+def completed_trades(trades: DataFrame, history: DataFrame) -> DataFrame:
+    """Completed purchases and sales with the time of their completion."""
+    return (trades.filter((F.col("t_st_id") == "CMPT") & F.col("t_tt_id").isin("TMB", "TLB", "TMS", "TLS")
+                          & (F.col("t_qty") > 0)).join(completion_times(history), "t_id"))
+
+
 def last_close(daily_market: DataFrame) -> DataFrame:
     """Latest close per trimmed symbol."""
     p = daily_market.select(F.rtrim("dm_s_symb").alias("symbol"), "dm_date", "dm_close").distinct()

@@ -49,3 +49,10 @@ def test_earnings_and_holdings(spark):
 def test_row_count(spark):
     assert data(audit.prospect_row_count_rows(spark.range(7))) == (
         ["Number of rows: 7"], {("Prospect", "Status", "Inserted rows")})
+
+
+def test_each_matched_pair_is_logged(spark, medium, tmp_path):
+    pairs = audit.matched_trade_alerts(spark, medium, str(tmp_path / "log")).count()
+    logged = spark.read.parquet(str(tmp_path / "log"))
+    assert pairs > 0 and logged.count() == pairs
+    assert logged.select("messagetext").distinct().first()[0] == "Matched trades"
