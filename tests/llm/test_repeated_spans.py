@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerforge.llm import repeated_spans
@@ -65,3 +66,33 @@ def test_documents(spark, small):
     texts = spark.createDataFrame(want, "doc_id bigint, n_words bigint, n_removed bigint, text string")
     texts = texts.select("doc_id", "n_words", "n_removed", F.sha2("text", 256))
     assert sorted(map(tuple, got.drop("spans").collect())) == sorted(map(tuple, texts.collect()))
+
+
+def test_rows_that_share_an_id_keep_their_own_passages(spark):
+    rows = [(1, f"x {A}"), (1, f"{B} y"), (2, f"{A} {B}"), (3, f"p q {A}"), (3, f"{B} r {A}"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert result(repeated_spans.remove_repeated_spans(docs)) == expected(rows)
+
+
+def test_long_periodic_copies(spark):
+    rows = [(i, "a b c " * 3000 + f"end{i}") for i in range(3)] + [(9, "c " + "a b c " * 50)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert result(repeated_spans.remove_repeated_spans(docs)) == expected(rows)
+
+
+def test_touching_pieces_compact(spark):
+    pieces = spark.createDataFrame(
+        [(5, 0, 4, 1, 10), (5, 4, 3, 1, 14), (5, 9, 1, 1, 19), (5, 7, 2, 2, 17), (6, 4, 3, 1, 14), (5, 4, 3, 1, 14)],
+        "doc_id bigint, start int, edges int, source bigint, source_start int")
+    got = sorted(map(tuple, repeated_spans.compact_paths(pieces, 13).collect()))
+    assert got == [(5, 0, 19, 1, 10), (5, 7, 14, 2, 17), (5, 9, 13, 1, 19), (6, 4, 15, 1, 14)]
+
+
+def test_only_words_of_the_source_go():
+    own = np.arange(40, dtype=np.uint8)
+    theirs = own.copy()
+    theirs[20] = 99
+    answer = {"start": 0, "source": 3, "source_start": 0, "words": 40, "variant": 0, "block": 0,
+              "checks": theirs.tobytes()}
+    assert repeated_spans._confirmed(own, [answer], 13) == [(0, 20, 3), (21, 19, 3)]
+    assert repeated_spans._confirmed(own + 1, [answer], 13) == []
