@@ -9,9 +9,9 @@ and its last words. Three steps find the passages that an earlier document
    too form a piece. A slice of the input settles what it can by itself, so
    a passage that a third of all documents repeat sends one entry per slice
    to its bucket, not one per document.
-2. Spark joins the pieces up to paths: all pieces of two documents with the
-   same offset between them meet, and those that touch compact.
-3. Each path asks for the words at its source's coordinates, in blocks, so
+2. Pieces become paths: all pieces of two documents with the same offset
+   between them meet in one shuffle, and those that touch compact.
+3. Joins fetch the words at each path's source coordinates, in blocks, so
    that a much-quoted source answers once for each block. Only words that
    the source really has there go.
 """
@@ -183,7 +183,7 @@ def _pieces(group: pa.Table) -> pa.Table:
 
 
 def compact_paths(pieces: DataFrame, edge_words: int = EDGE_WORDS) -> DataFrame:
-    """Join pieces that touch or overlap at the same offset between two documents.
+    """Compact pieces that touch or overlap at the same offset between two documents.
 
     Returns doc_id, start, words, source and source_start of each path.
     """
