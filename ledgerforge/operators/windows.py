@@ -68,3 +68,37 @@ def carry_forward(df: DataFrame, group: list[str], order: list, values: list[str
     joined = local.join(carried, ["_rt_part", *group])
     return joined.select(*[F.coalesce(c, f"_rt_{c}").alias(c) if c in values else F.col(c)
                            for c in df.columns])
+
+
+def sliding_extremes(df: DataFrame, group: str, at: str, since: str, width: int,
+                     highest: str, lowest: str) -> DataFrame:
+    """Replace ``highest`` and ``lowest`` by their extremes over the group's
+    rows from ``since`` to ``at``, both integers.
+
+    Each frame must be ``width`` or ``width + 1`` places long. ``at`` is cut
+    into blocks of ``width``, so a frame is a whole block, or the end of one
+    from ``since`` on and the start of the next up to ``at``. Both are
+    running extremes, so a row costs the same whatever the width. The first row on or after ``since`` is found by
+    sorting a question for it among the rows. NULL values don't count.
+    """
+    block = F.floor(F.col(at) / width)
+    until_now = (Window.unboundedPreceding, Window.currentRow)
+    blocks = Window.partitionBy(group, "_se_block")
+    up = blocks.orderBy(at).rangeBetween(*until_now)
+    down = blocks.orderBy(F.col(at).desc()).rangeBetween(*until_now)
+    ends = (df.repartition(group).withColumn("_se_block", block)
+            .withColumns({"_se_tail": F.struct("_se_block", F.max(highest).over(down).alias("high"),
+                                               F.min(lowest).over(down).alias("low")),
+                          "_se_high": F.max(highest).over(up), "_se_low": F.min(lowest).over(up)}))
+    # each row twice: as itself, where its tail can be found, and as the question
+    both = ends.withColumn("_se_asks", F.explode(F.array(F.lit(False), F.lit(True))))
+    place = F.when(F.col("_se_asks"), F.col(since)).otherwise(F.col(at))
+    onward = Window.partitionBy(group).orderBy(F.col("_se_at").desc()).rangeBetween(*until_now)
+    found = (both.withColumn("_se_at", place)
+             .withColumn("_se_found", F.last(F.when(~F.col("_se_asks"), F.col("_se_tail")), ignorenulls=True)
+                         .over(onward))
+             .filter("_se_asks"))
+    earlier = F.col("_se_found._se_block") < F.col("_se_block")
+    return found.withColumns({
+        highest: F.greatest("_se_high", F.when(earlier, F.col("_se_found.high"))),
+        lowest: F.least("_se_low", F.when(earlier, F.col("_se_found.low")))}).select(*df.columns)

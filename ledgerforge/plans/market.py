@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.functions.dates import end_of_time
 from ledgerforge.functions.text import trim_blank_to_null
+from ledgerforge.operators.windows import sliding_extremes
 from ledgerforge.plans.common import status_types
 from ledgerforge.sources.feeds import Feeds
 from ledgerforge.sources.finwire import split_cmp, split_fin, split_sec
@@ -170,30 +171,22 @@ def build_fifty_two_week_range(daily_market: DataFrame) -> DataFrame:
     """Highest high and lowest low over the past calendar year per day.
 
     The window holds the symbol's rows dated after ``dm_date`` minus one
-    year: the last 364 days, plus the day 365 days back when the span
-    contains 29 February. One range frame covers the 364 days; the extra
-    day is fetched by an equi-join on (symbol, day - 365), so each row's
-    frame is scanned once.
+    year.
     """
-    p = clean_prices(daily_market).withColumn("_day", F.unix_date("dm_date"))
-    w364 = Window.partitionBy("symbol").orderBy("_day").rangeBetween(-364, 0)
-    hi = F.struct(F.col("dm_high"), (-F.col("_day")).alias("d"))
-    lo = F.struct(F.col("dm_low"), F.col("_day").alias("d"))
-    framed = p.select("*", F.max(hi).over(w364).alias("_hi"), F.min(lo).over(w364).alias("_lo"))
-    edge = p.select(F.col("symbol").alias("_s"), (F.col("_day") + 365).alias("_eday"),
-                    hi.alias("_ehi"), lo.alias("_elo"))
-    long_span = F.date_sub("dm_date", 365) > F.add_months("dm_date", -12)
-    j = framed.join(edge, (F.col("symbol") == F.col("_s")) & (F.col("_day") == F.col("_eday"))
-                    & long_span, "left")
-    r = j.select("*", F.greatest("_hi", "_ehi").alias("_h"), F.least("_lo", "_elo").alias("_l"))
+    day = F.unix_date("dm_date")
+    high = F.struct(F.col("dm_high").alias("price"), (-day).alias("day"))
+    low = F.struct(F.col("dm_low").alias("price"), day.alias("day"))
+    p = clean_prices(daily_market).withColumns({"_day": day, "_high": high, "_low": low,
+                                                "_from": F.unix_date(F.add_months("dm_date", -12)) + 1})
+    r = sliding_extremes(p, "symbol", "_day", "_from", 365, highest="_high", lowest="_low")
     return r.select(
         "symbol", "dm_date", F.col("dm_close").alias("closeprice"),
         F.col("dm_high").alias("dayhigh"), F.col("dm_low").alias("daylow"),
         F.col("dm_vol").alias("volume"),
-        F.col("_h.dm_high").alias("fiftytwoweekhigh"),
-        F.date_from_unix_date(-F.col("_h.d")).alias("fiftytwoweekhighdate"),
-        F.col("_l.dm_low").alias("fiftytwoweeklow"),
-        F.date_from_unix_date(F.col("_l.d")).alias("fiftytwoweeklowdate"))
+        F.col("_high.price").alias("fiftytwoweekhigh"),
+        F.date_from_unix_date(-F.col("_high.day")).alias("fiftytwoweekhighdate"),
+        F.col("_low.price").alias("fiftytwoweeklow"),
+        F.date_from_unix_date(F.col("_low.day")).alias("fiftytwoweeklowdate"))
 
 
 def fifty_two_week_range(spark: SparkSession, root: str) -> DataFrame:

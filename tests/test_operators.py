@@ -174,3 +174,19 @@ def test_security_with_blank_fields_keeps_its_company(spark):
     kept, rejects = build_security_point_in_time(records)
     assert [(r.symbol, r.companyid, r.dividend) for r in kept.collect()] == [("ACM", 42, None)]
     assert [r.symbol for r in rejects.collect()] == ["NON"]
+
+
+def test_sliding_extremes_equal_a_scan_of_each_frame(spark):
+    from ledgerforge.operators.windows import sliding_extremes
+    rnd = random.Random(3)
+    rows = [(g, at, at - rnd.choice([6, 7]), rnd.choice([None, *range(50)]))
+            for g in "abc" for at in (rnd.randint(-40, 200) for _ in range(120))]
+    rows += [("d", 5, -1, 1), ("d", 5, -1, 9), ("e", 1, -5, None)]
+    df = spark.createDataFrame(rows, "g string, at int, since int, v int").withColumns(
+        {"hi": F.col("v"), "lo": F.col("v")})
+
+    def scan(row):
+        seen = [v for g, at, _, v in rows if g == row[0] and row[2] <= at <= row[1] and v is not None]
+        return (*row, max(seen, default=None), min(seen, default=None))
+    got = sliding_extremes(df, "g", "at", "since", 7, highest="hi", lowest="lo").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(scan, rows), key=repr)
