@@ -61,6 +61,29 @@ def test_trade_status_stream_ignores_late_and_repeated_rows(spark):
     assert got == [(1, "CMPT", t + dt.timedelta(minutes=5)), (2, "SBMT", t)]
 
 
+def _folders(spark, live, batches, schema):
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(live, f"b{i}"))
+        yield spark.readStream.schema(schema).parquet(os.path.join(live, "*"))
+
+
+def test_watch_stream_rewrites_only_touched_watches(spark):
+    from ledgerforge.streaming.jobs import run_watch_list
+    import datetime as dt
+    live, state = tempfile.mkdtemp(prefix="lf-live-"), tempfile.mkdtemp(prefix="lf-state-")
+    t = [dt.datetime(2016, 5, d) for d in range(1, 9)]
+    batches = [[(1, "AA ", t[2], "ACTV"), (2, "AA", t[2], "ACTV"), (3, "BB", t[3], "ACTV")],
+               [(1, "AA", t[4], "CNCL"), (2, "AA", t[1], "CNCL")],      # one removal, one that came before
+               [(3, "BB", t[1], "ACTV"), (1, "aa", t[5], "ACTV")]]      # a late placement, a new one
+    want = [[(1, "AA", t[2]), (2, "AA", t[2]), (3, "BB", t[3])], [(2, "AA", t[2]), (3, "BB", t[3])],
+            [(1, "AA", t[5]), (2, "AA", t[2]), (3, "BB", t[1])]]
+    schema = "w_c_id long, w_s_symb string, w_dts timestamp_ntz, w_action string"
+    for source, rows in zip(_folders(spark, live, batches, schema), want):
+        assert sorted(map(tuple, run_watch_list(spark, source, state).collect())) == rows
+    written = spark.read.parquet(os.path.join(state, "table", "log")).filter("batch = 2")
+    assert {r.customerid for r in written.collect()} == {1, 3}
+
+
 def test_tax_rate_load_refuses_repeated_ids(spark):
     from ledgerforge.plans.warehouse import build_tax_rates
     df = spark.createDataFrame([("N01 ", "a", 0.1), ("N01", "b", 0.2)],
