@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +14,16 @@ from ledgerforge.operators.windows import carry_forward, running_total
 from ledgerforge.plans.common import account_openings
 from ledgerforge.plans.customers import build_customer_versions
 from ledgerforge.plans.trading import build_customer_portfolio_value, completed_trades, completion_times
+from ledgerforge.session import work_path
 from ledgerforge.sources.feeds import Feeds
 
 LAST_MONTH = 201707
 RISK_DAYS = 250
 #: The 99 percent level of 250 days leaves two days with larger losses.
 RISK_RANK = 3
+#: Losses are worked out for so many holdings and one of so many slices of the days at a time.
+BLOCK_HOLDINGS = 1_000_000
+DAY_SLICES = 5
 
 
 def build_realized_gains(trades: DataFrame, history: DataFrame) -> DataFrame:
@@ -120,15 +129,51 @@ def daily_returns(daily_market: DataFrame, days: int = RISK_DAYS) -> DataFrame:
             .select("symbol", "dm_date", (F.col("price") / F.col("before") - 1).alias("change")))
 
 
-def build_value_at_risk(portfolio: DataFrame, returns: DataFrame) -> DataFrame:
+def _largest_losses(rank: int) -> Callable[[pa.Table], pa.Table]:
+    """For one row per security with its holders and its returns: each account's ``rank`` largest daily losses."""
+    def of_block(block: pa.Table) -> pa.Table:
+        def flat(name: str) -> tuple[np.ndarray, np.ndarray]:
+            """Values of a list column, and the row of each."""
+            return (pc.list_flatten(block[name]).to_numpy(),
+                    np.repeat(np.arange(block.num_rows), pc.list_value_length(block[name]).to_numpy()))
+
+        (holders, held), (values, _), (days, moved) = flat("holders"), flat("amounts"), flat("days")
+        accounts, owner = np.unique(holders, return_inverse=True)
+        days, day = np.unique(days, return_inverse=True)
+        changes = np.zeros((len(days), block.num_rows))
+        np.add.at(changes, (day, moved), flat("changes")[0])
+        # the first row takes the next day's losses, the others keep the largest so far
+        largest = np.zeros((rank + 1, len(accounts)))
+        for change in changes:
+            largest[0] = -np.bincount(owner, values * change[held], len(accounts))
+            largest.sort(axis=0)
+        kth, account = np.nonzero(largest[1:] > 0)
+        return pa.table([accounts[account], largest[1:][kth, account]], names=["accountid", "loss"])
+    return of_block
+
+
+def build_value_at_risk(portfolio: DataFrame, returns: DataFrame, block_holdings: int = BLOCK_HOLDINGS) -> DataFrame:
     """One-day value at risk of accounts (accountid, symbol, value).
 
     Only days with a loss matter: with fewer of them than the rank asks
-    for, nothing is at risk.
+    for, nothing is at risk. Accounts are dealt into blocks of about
+    ``block_holdings`` holdings. A block gets the returns of each security
+    that it holds once, not once for every holding, and only the largest
+    losses leave it.
     """
-    priced = portfolio.filter(F.col("value").isNotNull())
-    losses = (priced.join(returns, "symbol").groupBy("accountid", "dm_date")
-              .agg((-F.sum(F.col("value").cast("double") * F.col("change"))).alias("loss")).filter("loss > 0")
+    spark, path = portfolio.sparkSession, work_path(portfolio.sparkSession, "holdings")
+    priced = portfolio.filter(F.col("value").isNotNull()).select("accountid", "symbol", "value")
+    priced.write.parquet(path)
+    priced = spark.read.schema(priced.schema).parquet(path)
+    block = F.pmod(F.xxhash64("accountid"), F.lit(priced.count() // block_holdings + 1))
+    holders = (priced.filter("accountid is not null").groupBy(block.alias("block"), "symbol")
+               .agg(F.collect_list("accountid").alias("holders"),
+                    F.collect_list(F.col("value").cast("double")).alias("amounts")))
+    day = F.unix_date("dm_date")
+    changes = (returns.groupBy("symbol", (day % DAY_SLICES).alias("slice"))
+               .agg(F.collect_list(day).alias("days"), F.collect_list("change").alias("changes")))
+    losses = (holders.join(changes, "symbol").drop("symbol").groupBy("block", "slice")
+              .applyInArrow(_largest_losses(RISK_RANK), "accountid bigint, loss double")
               .groupBy("accountid").agg(F.sort_array(F.collect_list("loss"), asc=False).alias("losses")))
     totals = priced.groupBy("accountid").agg(F.sum("value").cast("decimal(22,2)").alias("holdings_value"))
     return totals.join(losses, "accountid", "left").select(

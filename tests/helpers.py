@@ -31,3 +31,22 @@ def duck(folder: str, sql: str):
 
 def rows_of(spark, schema: str, rows):
     return spark.createDataFrame(rows, schema)
+
+
+def shuffled_rows(df):
+    """Run ``df`` and return the number of rows that each of its exchanges moved."""
+    df.collect()
+    out, plans = [], [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        node = plans.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            plans.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            plans.append(node.plan())
+        else:
+            if name == "Exchange":
+                out.append(node.metrics().apply("shuffleRecordsWritten").value())
+            children = node.children()
+            plans += [children.apply(i) for i in range(children.size())]
+    return out
