@@ -54,11 +54,17 @@ def not_in_parent(child: DataFrame, child_col: str, parent: DataFrame,
                   parent_col: str) -> DataFrame:
     """Child values (non-NULL) with no parent row, with how many child rows
     carry each. Children are counted per value before the anti join, so the
-    join sees one row per value however skewed the child is."""
+    join sees one row per value however skewed the child is.
+
+    Both sides stay in the session's number of shuffle partitions. Ids take
+    so few bytes that partitions merged by size would put millions of them
+    in the memory of one task.
+    """
     counts = (child.filter(F.col(child_col).isNotNull())
               .groupBy(F.col(child_col).alias("child_value"))
               .agg(F.count(F.lit(1)).alias("child_rows")))
-    parents = parent.select(F.col(parent_col).alias("child_value")).distinct()
+    partitions = int(child.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parents = parent.select(F.col(parent_col).alias("child_value")).repartition(partitions, "child_value")
     return counts.join(parents, "child_value", "left_anti")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.operators.graph import connected_components, resolve_chains
 from ledgerforge.operators.keys import assign_dense_keys
-from ledgerforge.operators.quality import guarded
+from ledgerforge.operators.quality import guarded, not_in_parent
 
 
 def test_dense_keys_equal_global_row_number(spark):
@@ -98,6 +98,20 @@ def test_guard_fails_before_any_output(spark, tmp_path):
     assert ok.count() == 2
 
 
+def test_ids_without_parent_are_found_in_all_partitions(spark):
+    """Partitions of ids are not merged for their few bytes, so a task's ids stay a share of all."""
+    child = spark.range(2000).select((F.col("id") % 1000).alias("ref")).union(spark.sql("select cast(null as bigint)"))
+    parent = spark.range(10, 5000).union(spark.range(10, 20))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        missing = not_in_parent(child, "ref", parent, "id")
+        assert sorted(map(tuple, missing.collect())) == [(i, 2) for i in range(10)]
+        assert missing.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_phone_and_gender_rules(spark):
     from ledgerforge.functions.text import format_phone, gender_code
     rows = [("1", "212", "555-1234", None, "m"), (None, "212", "555-1234", "77", "F"),
