@@ -57,8 +57,11 @@ def keep_keys(df: DataFrame, stored: DataFrame, natural: list[str], order: list[
     """Give rows the keys that ``stored`` has for their natural key, and new rows the next free ones.
 
     Rows that share a natural key are told apart by their place: in ``order``
-    here, by key in ``stored``. New rows are numbered in ``order``.
+    here, by key in ``stored``. New rows are numbered in ``order``. The matched
+    rows are checkpointed, as both known and new ones come from them.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+
     def numbered(rows: DataFrame, by: list[str]) -> DataFrame:
         return rows.withColumn("_lf_nth", F.row_number().over(Window.partitionBy(*natural).orderBy(*by)))
 
@@ -68,7 +71,7 @@ def keep_keys(df: DataFrame, stored: DataFrame, natural: list[str], order: list[
     same = F.col("_lf_nth") == F.col("_lf_stored_nth")
     for c in natural:
         same &= F.col(c).eqNullSafe(F.col(f"_lf_{c}"))
-    joined = rows.join(named, same, "left").select(*df.columns, key)
+    joined = rows.join(named, same, "left").select(*df.columns, key).checkpoint(eager=True)
     last = stored.agg(F.max(key)).first()[0] or 0
     fresh = assign_dense_keys(joined.filter(F.col(key).isNull()).drop(key),
                               [F.col(c).asc_nulls_first() for c in order], key, start=last + 1)

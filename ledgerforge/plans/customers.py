@@ -47,7 +47,9 @@ def customer_history(flat: DataFrame, with_phones: bool = False) -> DataFrame:
     """
     fields = CUSTOMER_FIELDS + (PHONE_FIELDS if with_phones else [])
     acts = (flat.filter(F.col("actiontype").isin("NEW", "UPDCUST", "INACT"))
-            .select("actiontype", "actionts", "c_id", *fields).distinct())
+            .select("actiontype", "actionts", "c_id", *fields)
+            # repeated actions meet on their customer, where the windows need them too
+            .repartition("c_id").distinct())
     first_new = F.min(F.when(F.col("actiontype") == "NEW", F.col("actionts"))).over(
         Window.partitionBy("c_id"))
     acts = acts.withColumn("_first_new", first_new).filter(
@@ -73,6 +75,17 @@ def customer_history(flat: DataFrame, with_phones: bool = False) -> DataFrame:
     )
 
 
+def customer_version_times(actions: DataFrame) -> DataFrame:
+    """The customer (``customerid``) and instant (``effective_ts``) of each row
+    of :func:`customer_history`, found without carrying any values forward."""
+    instants = (actions.filter(F.col("action_type").isin("NEW", "UPDCUST", "INACT"))
+                .groupBy(F.col("c_id").alias("customerid"), F.col("action_ts").alias("effective_ts"))
+                .agg(F.max(F.col("action_type") == "NEW").alias("_new")))
+    first_new = F.min(F.when(F.col("_new"), F.col("effective_ts"))).over(Window.partitionBy("customerid"))
+    return (instants.withColumn("_first_new", first_new).filter("effective_ts >= _first_new")
+            .select("customerid", "effective_ts"))
+
+
 def build_customer_versions(actions: DataFrame) -> DataFrame:
     h = customer_history(flat_view(actions))
     return h.select(
@@ -169,6 +182,8 @@ def customer_contact_cleanse(spark: SparkSession, root: str) -> DataFrame:
 _MATCH_FIELDS = [("c_f_name", "firstname"), ("c_l_name", "lastname"),
                  ("c_adline1", "addressline1"), ("c_adline2", "addressline2"),
                  ("c_zipcode", "postalcode")]
+#: Prospect columns that decide which customers a prospect describes.
+MATCHED_PROSPECT_COLUMNS = ["agencyid", *[p for _, p in _MATCH_FIELDS]]
 
 
 def _norm(c):

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from ledgerforge.operators.keys import assign_dense_keys, keep_keys
 from ledgerforge.plans import audit, customers as cust, market, store, warehouse as wh
 from ledgerforge.plans.store import Part
 from ledgerforge.schemas import DEFAULT_AS_OF, FEEDS
-from ledgerforge.session import work_path
+from ledgerforge.session import run_steps, work_path
 from ledgerforge.sources.feeds import Feeds
 from ledgerforge.sources.finwire import Newswire, split_cmp, split_fin, split_sec
 
@@ -45,9 +45,16 @@ class StagedFeeds(Feeds):
         """The same staging area, seen by other deliveries."""
         return StagedFeeds(self.spark, self._tables, batches)
 
+    def _parts(self, name: str) -> list[Part]:
+        batches = self._batches[-1:] if name in WHOLE_FEEDS else self._batches
+        return [p for p in self._tables[STAGING + name] if p.slice in batches]
+
+    def content(self, name: str) -> list[tuple]:
+        """Count and digest of a feed's rows in each delivery; equal ones have equal rows."""
+        return [(p.row_count, p.digest) for p in self._parts(name)]
+
     def _read(self, name: str) -> DataFrame:
-        batches, parts = self._batches[-1:] if name in WHOLE_FEEDS else self._batches, self._tables[STAGING + name]
-        return store.read_parts(self.spark, [p for p in parts if p.slice in batches])
+        return store.read_parts(self.spark, self._parts(name))
 
     def __getattr__(self, name: str):
         if name.startswith("_") or name not in FEEDS:
@@ -62,14 +69,15 @@ def stage_delivery(f: Feeds, out_dir: str, batch: int) -> list[Part]:
     """Write a delivery's feeds to new staging folders, each with a count and a digest of its rows."""
     tables = {name: getattr(f, name) for name in FEEDS if name != "finwire_records"}
     tables |= {part: split(f.finwire_records) for part, split in _NEWSWIRE.items()}
-    out = []
-    for name, df in tables.items():
+
+    def stage(name: str, df: DataFrame) -> Part:
         path = f"{out_dir}/{STAGING}{name}/delivery={uuid.uuid4().hex}"
         df.write.parquet(path)
         seen = f.spark.read.schema(df.schema).parquet(path).agg(
             F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
-        out.append(Part(STAGING + name, str(batch), path, *seen))
-    return out
+        return Part(STAGING + name, str(batch), path, *seen)
+
+    return [*run_steps(f.spark, {name: partial(stage, name, df) for name, df in tables.items()}).values()]
 
 
 class _Changes:
@@ -78,20 +86,26 @@ class _Changes:
     def __init__(self, new: StagedFeeds, old: StagedFeeds, now: StagedFeeds):
         self.new, self.old, self.now, self.spark = new, old, now, now.spark
 
+    def written(self, df: DataFrame) -> DataFrame:
+        """``df`` as read back from a work folder."""
+        path = work_path(self.spark, "changes")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def _stored(self, keys: DataFrame) -> DataFrame:
-        path = work_path(self.spark, "changed-keys")
-        keys.distinct().write.parquet(path)
-        return self.spark.read.schema(keys.schema).parquet(path)
+        return self.written(keys.distinct())
 
-    def _differing(self, feed: str) -> DataFrame:
-        """Rows of a whole feed that only one of the two deliveries has."""
-        def marked(f: StagedFeeds) -> DataFrame:
+    def _differing(self, feed: str, *columns: str) -> DataFrame:
+        """Some columns of the rows of a whole feed that only one of the two deliveries has."""
+        if self.old.content(feed) == self.now.content(feed):
+            return getattr(self.now, feed).select(*columns).limit(0)
+
+        def marked(f: StagedFeeds, later: bool) -> DataFrame:
             df = getattr(f, feed)
-            return df.withColumn("_row", F.xxhash64(*df.columns))
+            return df.select(*columns, F.xxhash64(*df.columns).alias("_row"), F.lit(later).alias("_later"))
 
-        before, after = marked(self.old), marked(self.now)
-        return (after.join(before.select("_row").distinct(), "_row", "left_anti")
-                .unionByName(before.join(after.select("_row").distinct(), "_row", "left_anti")).drop("_row"))
+        return (marked(self.old, False).unionByName(marked(self.now, True)).groupBy("_row", *columns)
+                .agg(F.min("_later").alias("_lo"), F.max("_later").alias("_hi")).filter("_lo = _hi").select(*columns))
 
     @cached_property
     def opened(self) -> DataFrame:
@@ -110,10 +124,11 @@ class _Changes:
     @cached_property
     def customers(self) -> DataFrame:
         """Customers with new actions, or described by changed prospects or tax rates (c_id)."""
-        rates = self._differing("tax_rates").select(F.rtrim("tx_id").alias("_tx"))
+        rates = self._differing("tax_rates", "tx_id").select(F.rtrim("tx_id").alias("_tx"))
         taxed = self.now.customer_actions.select("c_id", F.explode(F.array(
             "tax_info.c_nat_tx_id", "tax_info.c_lcl_tx_id")).alias("_tx")).join(rates, "_tx", "left_semi")
-        described = cust.build_prospect_customer_match(self._differing("prospects"), self.now.customer_actions)
+        described = cust.build_prospect_customer_match(
+            self._differing("prospects", *cust.MATCHED_PROSPECT_COLUMNS), self.now.customer_actions)
         return self._stored(self.new.customer_actions.select("c_id").unionByName(taxed.select("c_id"))
                             .unionByName(described.select(F.col("customerid").alias("c_id"))).filter("c_id is not null"))
 
@@ -131,7 +146,7 @@ class _Changes:
         trades = self.now.trades
         return self._stored(
             self.new.trade_history.select(F.col("th_t_id").alias("t_id"))
-            .unionByName(self._differing("trades").select("t_id"))
+            .unionByName(self._differing("trades", "t_id"))
             .unionByName(trades.join(self.opened, F.col("t_ca_id") == F.col("ca_id"), "left_semi").select("t_id"))
             .unionByName(trades.join(self.symbols, F.trim("t_s_symb") == F.col("symbol"), "left_semi").select("t_id"))
             .filter("t_id is not null"))
@@ -172,7 +187,7 @@ class _Delivery:
         keyed = self._keyed("dimbroker", rows, ["brokerid"], rows.columns, "sk_brokerid")
         return self._marked(wh.with_broker_validity(keyed, first_day))
 
-    def new_companies(self) -> DataFrame:
+    def dimcompany(self) -> DataFrame:
         """Company rows of this delivery, and earlier records whose industry is known only now."""
         known = self.c.old.industries.select("in_id")
         rows = wh.dim_company_rows(self.c.new.finwire_records, self.c.now.industries).unionByName(
@@ -197,7 +212,7 @@ class _Delivery:
                           [*wh.SECURITY_ORDER, "effectivedate"], "sk_securityid").drop("effectivedate")
         return _replaced(stored, touched, "symbol", self._marked(wh.with_security_validity(keyed)))
 
-    def new_financials(self) -> DataFrame:
+    def financial(self) -> DataFrame:
         """New filings of all companies, and earlier filings that name a company known only now."""
         return wh.build_financial(self.c.new.finwire_records, self.table("dimcompany")).unionByName(
             wh.build_financial(self.c.old.finwire_records, self._added_companies()))
@@ -207,10 +222,10 @@ class _Delivery:
 
     def dimcustomer(self) -> DataFrame:
         now, touched = self.c.now, self.c.customers
-        rows = wh.customer_rows(now.customer_actions.join(touched, "c_id", "left_semi"), now.tax_rates, now.prospects)
-        keyed = self._keyed("dimcustomer", rows, ["customerid", "effective_ts"], ["customerid", "effective_ts"],
-                            "sk_customerid")
-        return _replaced(self.table("dimcustomer"), touched, "customerid", self._marked(keyed))
+        actions, version = now.customer_actions.join(touched, "c_id", "left_semi"), ["customerid", "effective_ts"]
+        keys = self._keyed("dimcustomer", cust.customer_version_times(actions), version, version, "sk_customerid")
+        rows = keys.join(wh.customer_rows(actions, now.tax_rates, now.prospects), version)
+        return _replaced(self.table("dimcustomer"), touched, "customerid", self._marked(rows))
 
     def dimaccount(self) -> DataFrame:
         actions, stored = self.c.now.customer_actions, self.table("dimaccount")
@@ -241,7 +256,7 @@ class _Delivery:
 
     def factholdings(self) -> tuple[DataFrame, DataFrame]:
         touched = self.c._stored(self.c.trades.unionByName(
-            self.c._differing("holding_history").select(F.col("hh_t_id").alias("t_id"))))
+            self.c._differing("holding_history", "hh_t_id").select(F.col("hh_t_id").alias("t_id"))))
         history = self.c.now.holding_history.join(touched, F.col("hh_t_id") == F.col("t_id"), "left_semi")
         rows = wh.build_fact_holdings(history, self.table("dimtrade"))
         return touched.select(F.col("t_id").alias("tradeid")), self._marked(rows)
@@ -252,7 +267,10 @@ class _Delivery:
         stored, keys = self.table("factcashbalances"), ["accountid", "sk_dateid"]
         added = wh.build_fact_cash_balances(self.c.new.cash_transactions.join(opened, "ct_ca_id", "left_anti"), actions)
         whole = wh.build_fact_cash_balances(self.c.now.cash_transactions.join(opened, "ct_ca_id", "left_semi"), actions)
-        days = self.c._stored(added.unionByName(whole).select(*keys))
+        changed = self.c.written(added.withColumn("is_whole", F.lit(False)).unionByName(
+            whole.withColumn("is_whole", F.lit(True))))
+        added, whole = changed.filter("not is_whole").drop("is_whole"), changed.filter("is_whole").drop("is_whole")
+        days = changed.select(*keys).distinct()
         sums = (stored.join(opened, F.col("accountid") == F.col("ct_ca_id"), "left_anti")
                 .join(days, keys, "left_semi").unionByName(added).groupBy("customerid", *keys)
                 .agg(F.sum("cash").cast("decimal(15,2)").alias("cash")).withColumn("batchid", F.lit(None).cast("int")))
@@ -261,8 +279,9 @@ class _Delivery:
     def factmarkethistory(self) -> tuple[DataFrame, DataFrame]:
         """Facts of each symbol from the first day on which its prices or what holds for it changed."""
         before = market.security_changes(self.c.old.finwire_records)
-        after = market.security_changes(self.c.now.finwire_records)
-        differing = before.exceptAll(after).unionByName(after.exceptAll(before)).select("symbol", "from_d")
+        after = self.c.written(market.security_changes(self.c.now.finwire_records))
+        differing = (before.withColumn("n", F.lit(-1)).unionByName(after.withColumn("n", F.lit(1)))
+                     .groupBy("symbol", "from_d", "held").agg(F.sum("n").alias("n")).filter("n != 0").select("symbol", "from_d"))
         prices = self.c.now.daily_market
         since = self.c._stored(differing.unionByName(self.c.new.daily_market.select(
             F.trim("dm_s_symb").alias("symbol"), F.col("dm_date").alias("from_d")))
@@ -274,7 +293,7 @@ class _Delivery:
         keys = self.table("factmarkethistory").join(since, "symbol").filter("dm_date >= since").select("symbol", "dm_date")
         return keys.distinct(), self._marked(rows)
 
-    def new_watches(self) -> DataFrame:
+    def factwatches(self) -> DataFrame:
         """New placements, and earlier ones whose customer or security is known only now."""
         now, earlier = self.c.now, self.c.old.watch_history
         known = earlier.join(self.c.joined, F.col("w_c_id") == F.col("c_id"), "left_semi").unionByName(
@@ -321,37 +340,37 @@ def _next_tables(spark: SparkSession, out_dir: str, tables: dict[str, list[Part]
 
     load = _Delivery(_Changes(now.of([batch]), now.of(batches[:-1]), now), table, batch, as_of)
 
-    def add(name: str, rows: DataFrame) -> None:
-        tables[name] = tables[name] + store.write_rows(rows.select(table(name).columns), out_dir, name)
+    def add(name: str) -> None:
+        tables[name] = tables[name] + store.write_rows(
+            getattr(load, name)().select(table(name).columns), out_dir, name)
+
+    def replace_all(name: str) -> None:
+        tables[name] = store.write_rows(getattr(load, name)(), out_dir, name)
 
-    def swap(name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Replace rows by key and write only the slices that have any of them."""
+    def swap(name: str) -> None:
+        """Replace rows by key. Slices that hold none of the keys stay as they are."""
+        keys, rows = getattr(load, name)()
         same = F.lit(True)
         named = keys.select(*[F.col(c).alias(f"_k_{c}") for c in keys.columns])
         for c in keys.columns:
             same &= F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        stored, slice_ = table(name), store.slice_of(name)
-        path = work_path(spark, f"changed-{name}")
-        rows.select(stored.columns).write.parquet(path)
-        rows = spark.read.schema(stored.schema).parquet(path)
-        touched = {r[0] for r in stored.join(named, same, "left_semi").select(slice_.alias("s")).union(
-            rows.select(slice_.alias("s"))).distinct().collect()}
+        stored = table(name)
+        touched = {r[0] for r in stored.join(named, same, "left_semi").select(store.slice_of(name)).distinct().collect()}
         old = [p for p in tables[name] if p.slice in touched]
-        kept = store.read_parts(spark, old).join(named, same, "left_anti") if old else stored.limit(0)
-        if touched:
-            tables[name] = ([p for p in tables[name] if p.slice not in touched]
-                            + store.write_rows(kept.unionByName(rows), out_dir, name))
-
-    for name in ("dimdate", "taxrate", "industry", "dimbroker"):
-        tables[name] = store.write_rows(getattr(load, name)(), out_dir, name)
-    add("dimcompany", load.new_companies())
-    tables["dimsecurity"] = store.write_rows(load.dimsecurity(), out_dir, "dimsecurity")
-    add("financial", load.new_financials())
-    for name in ("prospect", "dimcustomer", "dimaccount"):
-        tables[name] = store.write_rows(getattr(load, name)(), out_dir, name)
-    for name in ("dimtrade", "factcashbalances", "factmarkethistory", "factholdings"):
-        swap(name, *getattr(load, name)())
-    add("factwatches", load.new_watches())
+        parts = [p for p in tables[name] if p.slice not in touched] + store.write_rows(
+            rows.select(stored.columns), out_dir, name)
+        if old:
+            parts += store.write_rows(store.read_parts(spark, old).join(named, same, "left_anti"), out_dir, name)
+        tables[name] = [p for p in parts if p.row_count] or parts[:1]
+
+    how = {"dimdate": replace_all, "taxrate": replace_all, "industry": replace_all, "dimbroker": replace_all,
+           "dimcompany": add, "dimsecurity": replace_all, "financial": add, "prospect": replace_all,
+           "dimcustomer": replace_all, "dimaccount": replace_all, "dimtrade": swap, "factcashbalances": swap,
+           "factmarkethistory": swap, "factwatches": add, "factholdings": swap}
+    # sets of keys that several tables ask for
+    run_steps(spark, {name: partial(getattr, load.c, name) for name in ("opened", "joined", "symbols", "customers", "trades")},
+              {"trades": ["opened", "symbols"]})
+    run_steps(spark, {name: partial(write, name) for name, write in how.items()}, store.UPSTREAM)
 
     def new_rows(name: str) -> DataFrame:
         return table(name).filter(F.col("batchid") == batch)

@@ -12,6 +12,7 @@ which also fixes the surrogate keys they look up.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ledgerforge.plans import audit, store, warehouse as wh
 from ledgerforge.plans.common import status_types, trade_types
 from ledgerforge.plans.deliveries import STAGING, StagedFeeds, stage_delivery
 from ledgerforge.schemas import DEFAULT_AS_OF, FEEDS, WAREHOUSE_TEXT_WIDTHS
-from ledgerforge.session import work_path
+from ledgerforge.session import run_steps, work_path
 from ledgerforge.sources.actions import flat_view
 from ledgerforge.sources.feeds import Feeds
 from ledgerforge.sources.finwire import record_type, split_cmp, split_fin, split_sec
@@ -219,7 +220,7 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
                     as_of: str = DEFAULT_AS_OF, batch_id: int = 1,
                     on_published: Callable[[str], None] | None = None,
                     message_log: str | None = None) -> DataFrame:
-    """Build and publish every warehouse table in dependency order.
+    """Build and publish every warehouse table, each after those that it reads.
 
     Safe to re-run on the same ``out_dir`` after a stop: published tables
     are kept, the others are rebuilt with the first attempt's parameters.
@@ -264,9 +265,8 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
         dim_co=upstream("dimcompany"), versions=upstream("dimcustomer"),
         trades_dim=upstream("dimtrade"), dim_sec=upstream("dimsecurity"),
         prospect_df=upstream("prospect"), holdings=upstream("factholdings"))
-    for table in WAREHOUSE_TABLES:
-        if table in tables:
-            continue
+
+    def build(table: str) -> None:
         df = builders[table]()
         if "batchid" in df.columns and table != "factcashbalances":
             df = df.withColumn("batchid", F.lit(batch).cast("int"))
@@ -274,6 +274,8 @@ def historical_load(spark: SparkSession, root: str, out_dir: str | None = None,
         store.publish(spark, out_dir, 1, batch, table, tables[table])
         if on_published is not None:
             on_published(table)
+
+    run_steps(spark, {table: partial(build, table) for table in WAREHOUSE_TABLES if table not in tables}, store.UPSTREAM)
     run_id = params["run_ts"].strftime("%Y%m%dT%H%M%S%f")
     audit.append_messages(upstream("dimessages"), message_log or f"{out_dir}/message_log", run_id)
     return spark.createDataFrame([(t, sum(p.row_count for p in tables[t])) for t in WAREHOUSE_TABLES],

@@ -32,7 +32,15 @@ class Part(NamedTuple):
     digest: object = None
 
 
-
+#: The stored tables that a load reads to build a table.
+UPSTREAM = {
+    "dimbroker": ["dimdate"],
+    "dimsecurity": ["dimcompany"],
+    "financial": ["dimcompany"],
+    "dimaccount": ["dimbroker", "dimcustomer"],
+    "factholdings": ["dimtrade"],
+    "dimessages": ["dimcompany", "dimsecurity", "prospect", "dimcustomer", "dimtrade", "factholdings"],
+}
 #: Slices of the large tables: facts by year, trades by ranges of their rising ids.
 TRADE_SLICE = 100_000_000
 SLICES = {

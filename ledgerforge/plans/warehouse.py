@@ -560,8 +560,7 @@ def dim_customer(spark: SparkSession, root: str) -> DataFrame:
 def build_customer_keys(actions: DataFrame) -> DataFrame:
     """Key of each customer version as the customer dimension numbers them,
     without the dimension's other columns."""
-    versions = cust.customer_history(flat_view(actions)).select(F.col("c_id").alias("customerid"), "effective_ts")
-    return assign_dense_keys(versions, ["customerid", "effective_ts"], "sk_customerid")
+    return assign_dense_keys(cust.customer_version_times(actions), ["customerid", "effective_ts"], "sk_customerid")
 
 
 def build_dim_account(actions: DataFrame, dim_brokers: DataFrame, dim_cust: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerforge.plans import warehouse
+from ledgerforge.plans import customers, warehouse
+from ledgerforge.sources.actions import flat_view
 
 
 def day(n):
@@ -59,3 +60,12 @@ def test_narrow_keys_equal_the_dimension(spark, small):
     whole = warehouse.dim_customer(spark, small).select("customerid", "effective_ts", "sk_customerid")
     keys = warehouse.build_customer_keys(spark.read.parquet(f"{small}/customer_actions.parquet"))
     assert {tuple(r) for r in whole.collect()} == {tuple(r) for r in keys.select(whole.columns).collect()}
+
+
+def test_version_times_are_those_of_the_history(spark, actions, small):
+    # one customer changes before it joins, and one instant holds two changes
+    early = actions.filter("action_type = 'UPDCUST'").withColumns({"c_id": F.lit(8).cast("bigint"), "action_ts": F.lit(day(5))})
+    log = actions.unionByName(early).unionByName(spark.read.parquet(f"{small}/customer_actions.parquet"))
+    want = customers.customer_history(flat_view(log)).select("c_id", "effective_ts")
+    got = customers.customer_version_times(log)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
